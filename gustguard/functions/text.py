@@ -25,17 +25,20 @@ _DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 def unquote(cell: Column) -> Column:
     """Strip RFC 4180 quotes from one cell and undouble inner quotes."""
     inner = F.regexp_extract(cell, _QUOTED, 1)
-    return F.when(cell.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.when(cell.startswith('"') & cell.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def split_cells(line: Column) -> Column:
-    """Split a CSV line into its raw cells, quotes included (array<string>)."""
-    return F.split(line, _CELL_SEPARATOR, -1)
+    """Split a CSV line into its raw cells, quotes included (array<string>).
+
+    Lines without a quote, nearly all of them, take a plain single-character split.
+    """
+    return F.when(line.contains('"'), F.split(line, _CELL_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
 
 
 def csv_cells(line: Column) -> Column:
     """Split a CSV line into unquoted cell values (array<string>)."""
-    return F.transform(split_cells(line), unquote)
+    return F.when(line.contains('"'), F.transform(split_cells(line), unquote)).otherwise(F.split(line, ",", -1))
 
 
 def cell_at(cells: Column, index: Column) -> Column:
@@ -46,19 +49,22 @@ def cell_at(cells: Column, index: Column) -> Column:
 def parse_local_time(text: Column) -> Column:
     """Parse ISO local date-time text to timestamp_ntz; anything else is null.
 
-    Impossible dates and times (February 30, 24:00, second 60) give null.
+    One pattern check, then fixed-position fields. Impossible dates and times
+    (February 30, 24:00, second 60) give null.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _ISO_LOCAL, i)
 
-    seconds = F.coalesce(F.nullif(part(6), F.lit("")), F.lit("0"))
-    fraction = F.concat(seconds, part(7)).try_cast("decimal(18,6)")
-    hour, minute, second = part(4).try_cast("int"), part(5).try_cast("int"), seconds.try_cast("int")
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).try_cast("int")
+
+    has_seconds = F.length(text) >= 19
+    seconds = F.when(has_seconds, F.substring(text, 18, 1 << 20)).otherwise(F.lit("0"))
+    hour, minute = part(12, 2), part(15, 2)
+    second = F.when(has_seconds, part(18, 2)).otherwise(F.lit(0))
     valid = text.rlike(_ISO_LOCAL) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(
         valid,
         F.try_make_timestamp_ntz(
-            part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"), hour, minute, fraction
+            part(1, 4), part(6, 2), part(9, 2), hour, minute, seconds.try_cast("decimal(18,6)")
         ),
     )
 

@@ -118,7 +118,7 @@ def derived_weather_variables(spark: SparkSession, folder: str) -> DataFrame:
     fleet = _fleet(spark, folder)
     from gustguard.plans.weather import derived_weather_variables as variables
 
-    return variables(fleet.derived_weather, fleet.valid_snapshots)
+    return variables(fleet.sites_needing_weather, fleet.valid_snapshots)
 
 
 def resolve_site_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,3 +247,63 @@ def statistical_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.outlier_rate(reports.statistical(fleet)).join(
         fleet.profile.select("site_id", "year"), "site_id"
     ).select("site_id", "year", "n_rows", "outliers_pct")
+
+
+# ---- forests and model-based detectors -------------------------------------------
+
+def _models(spark: SparkSession, folder: str):
+    from gustguard.plans.models import SiteModels
+
+    return SiteModels(_fleet(spark, folder))
+
+
+def weather_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, hour_ts, score, is_anomaly of weather-aware sites' complete hours."""
+    return _models(spark, folder).weather_anomalies
+
+
+def time_of_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, ts, score, is_anomaly of power-only sites' readings."""
+    return _models(spark, folder).time_of_day_anomalies
+
+
+def isolation_forest_model(spark: SparkSession, folder: str) -> DataFrame:
+    """model, site_id, tree, node, depth, feature, split, left, right, size, sample_size."""
+    return _models(spark, folder).model_nodes
+
+
+def hybrid_hourly_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, hour_ts, mw, ws, wd, is_anomaly, is_macro_outlier."""
+    return _models(spark, folder).hybrid_hourly_frame.select(
+        "site_id", "hour_ts", "mw", "ws", "wd", "is_anomaly", "is_macro_outlier"
+    )
+
+
+def forest_veto_report(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, hours, n_anomalies, n_vetoed, n_kept per weather-aware site."""
+    frame = _models(spark, folder).hybrid_hourly_frame
+    return frame.groupBy("site_id").agg(
+        F.count("*").alias("hours"),
+        F.count_if("is_anomaly").alias("n_anomalies"),
+        F.count_if(F.col("is_anomaly") & F.col("is_high_output")).alias("n_vetoed"),
+    ).withColumn("n_kept", F.col("n_anomalies") - F.col("n_vetoed"))
+
+
+def detect_hybrid(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather-aware flags for every reading of the sites routed HYBRID."""
+    models = _models(spark, folder)
+    fleet = models.fleet
+    prod = fleet.production.join(fleet.routed("HYBRID"), "site_id", "left_semi")
+    return detect.detect_hybrid(prod, models.hybrid_hourly_frame, fleet.settings).select(
+        "site_id", "ts", "mw", *detect.FLAGS
+    )
+
+
+def detect_isolated(spark: SparkSession, folder: str) -> DataFrame:
+    """Power-only flags for every reading of the sites routed ISOLATED."""
+    models = _models(spark, folder)
+    fleet = models.fleet
+    prod = fleet.production.join(fleet.routed("ISOLATED"), "site_id", "left_semi")
+    return detect.detect_isolated(prod, fleet.capacity, models.time_of_day_anomalies, fleet.settings).select(
+        "site_id", "ts", "mw", *detect.FLAGS
+    )

@@ -86,15 +86,16 @@ def nearest_points(sites: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
     # 2. Exact search in the latitude rows within the bound.
-    reach = F.coalesce(F.col("upper") * (1 + _SLACK) + _SLACK, F.lit(float("inf")))
+    unbounded = F.col("upper").isNull()
+    reach = F.col("upper") * (1 + _SLACK) + _SLACK
     last_row = F.floor((F.col("max_lat") - F.col("min_lat")) / F.col("cell")).cast("long")
     lo = F.greatest(F.lit(0).cast("long"), F.floor((F.col("lat") - F.col("reach") - F.col("min_lat")) / F.col("cell")).cast("long"))
     hi = F.least(last_row, F.floor((F.col("lat") + F.col("reach") - F.col("min_lat")) / F.col("cell")).cast("long"))
     rows = (
         pairs.join(bound, ["site_id", "layout_id"], "left")
-        .withColumn("reach", F.when(F.isinf(reach), F.lit(1e300)).otherwise(reach))
-        .withColumn("lo", F.when(F.isinf(reach), F.lit(0).cast("long")).otherwise(lo))
-        .withColumn("hi", F.when(F.isinf(reach), last_row).otherwise(hi))
+        .withColumn("reach", F.when(unbounded, F.lit(float("inf"))).otherwise(reach))
+        .withColumn("lo", F.when(unbounded, F.lit(0).cast("long")).otherwise(lo))
+        .withColumn("hi", F.when(unbounded, last_row).otherwise(hi))
         .where(F.col("lo") <= F.col("hi"))
         .select("site_id", "layout_id", "lat", "lon", "reach", F.explode(F.sequence("lo", "hi")).alias("lat_cell"))
     )

@@ -13,6 +13,9 @@ hold a large share of all readings. Instead:
    into the neighbouring blocks whose frames reach it (the 59 rows before a
    block and the 29 after it);
 3. frames are evaluated per (site, block) and only each block's own rows kept.
+
+Rows removed from a sequence (macro rows) are handled by adding the flag to
+the group keys: they form their own sequence, whose statistics are discarded.
 """
 
 from __future__ import annotations
@@ -23,18 +26,18 @@ from pyspark.sql import functions as F
 from gustguard.functions.timeparts import floor_hour
 
 
-def sequence_positions(df: DataFrame, key: str = "site_id", order: str = "ts") -> DataFrame:
-    """Add ``seq``: the row's 0-based position in its site's ``order``.
+def sequence_positions(df: DataFrame, keys: list[str], order: str = "ts") -> DataFrame:
+    """Add ``seq``: the row's 0-based position within its ``keys`` group in ``order``.
 
-    ``order`` must be unique within a site.
+    ``order`` must be unique within a group.
     """
     bucketed = df.withColumn("_bucket", floor_hour(F.col(order)))
-    counts = bucketed.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
-    running = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(key, "_bucket").orderBy(order)
+    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
+    running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order)
     return (
-        bucketed.join(offsets, [key, "_bucket"])
+        bucketed.join(offsets, [*keys, "_bucket"])
         .withColumn("seq", F.col("_offset") + F.row_number().over(within) - 1)
         .drop("_bucket", "_offset")
     )
@@ -50,13 +53,14 @@ def rolling_stats(
     window: int = 60,
     frozen_window: int = 60,
     block_rows: int = 200_000,
-    key: str = "site_id",
+    keys: tuple[str, ...] = ("site_id",),
     order: str = "ts",
 ) -> DataFrame:
-    """Add roll_mean, roll_std (centred frame) and trailing_std (trailing frame).
+    """Add seq, roll_mean, roll_std (centred frame) and trailing_std (trailing frame).
 
-    A statistic exists only when its frame has ``window`` rows, all with a
-    finite value; std is the sample std. Every input row is kept.
+    Frames run over each ``keys`` group in ``order``. A statistic exists only
+    when its frame has ``window`` rows, all with a finite value; std is the
+    sample std. Every input row is kept.
     """
     before, after = window // 2, (window - 1) // 2
     back = frozen_window - 1
@@ -64,7 +68,8 @@ def rolling_stats(
     if block_rows <= need_before + need_after:
         raise ValueError("block_rows must exceed the frame reach")
 
-    numbered = sequence_positions(df, key, order)
+    keys = list(keys)
+    numbered = sequence_positions(df, keys, order)
     seq = F.col("seq")
     own = F.floor(seq / block_rows)
     blocks = F.array_distinct(
@@ -73,7 +78,7 @@ def rolling_stats(
     copied = numbered.withColumn("_own", own).withColumn("_block", F.explode(F.filter(blocks, lambda b: b >= 0)))
 
     x = _finite(F.col(value))
-    by_block = Window.partitionBy(key, "_block").orderBy("seq")
+    by_block = Window.partitionBy(*keys, "_block").orderBy("seq")
     centred = by_block.rowsBetween(-before, after)
     trailing = by_block.rowsBetween(-back, 0)
     stats = copied.select(

@@ -32,15 +32,20 @@ def bound_flags(prod: DataFrame, capacity: DataFrame, settings: Settings) -> Dat
 
 
 def with_rolling(marked: DataFrame, settings: Settings) -> DataFrame:
-    """Rolling statistics over each site's non-macro rows; macro rows get nulls."""
-    clean = marked.where(~F.col("is_macro_outlier"))
+    """Rolling statistics over each site's non-macro rows; macro rows get nulls.
+
+    Macro rows are taken out of the sequence, not blanked: the frames are
+    partitioned by (site_id, is_macro_outlier) and the macro side is masked.
+    """
     stats = rolling_stats(
-        clean, "mw", settings.window, settings.frozen_window, settings.rolling_block_rows
-    ).drop("seq")
-    macro = marked.where(F.col("is_macro_outlier")).select(
-        "*", *[F.lit(None).cast("double").alias(c) for c in ("roll_mean", "roll_std", "trailing_std")]
+        marked, "mw", settings.window, settings.frozen_window, settings.rolling_block_rows,
+        keys=("site_id", "is_macro_outlier"),
+    )
+    clean = ~F.col("is_macro_outlier")
+    return stats.select(
+        *[c for c in stats.columns if c not in ("seq", "roll_mean", "roll_std", "trailing_std")],
+        *[F.when(clean, F.col(c)).alias(c) for c in ("seq", "roll_mean", "roll_std", "trailing_std")],
     )
-    return stats.unionByName(macro)
 
 
 def envelope_flag(sigma: float, settings: Settings) -> Column:
@@ -64,7 +69,7 @@ def micro_flags(marked: DataFrame, sigma: float, settings: Settings, keep_stats:
         .withColumn("final_outlier", macro | F.col("is_micro_outlier"))
     )
     if not keep_stats:
-        out = out.drop("roll_mean", "roll_std", "trailing_std", "is_envelope", "is_frozen")
+        out = out.drop("seq", "roll_mean", "roll_std", "trailing_std", "is_envelope", "is_frozen")
     return out
 
 

@@ -20,40 +20,50 @@ def winning_snapshots(valid: DataFrame) -> DataFrame:
     """One snapshot per valid time: the one from the smallest file name.
 
     Every site sees every layout, so the winner of a time is the same for all
-    sites and is chosen once, before the per-site fan-out.
+    sites and is chosen once, from the keys alone. The winner table has one row
+    per forecast hour (about 8,800 a year), so it is broadcast and the grids
+    themselves never move.
     """
-    keyed = valid.select("ts", F.struct("source_file", "time_key").alias("k"))
-    winners = keyed.groupBy("ts").agg(F.min("k").alias("k")).select(
-        "ts", F.col("k.source_file").alias("source_file"), F.col("k.time_key").alias("time_key")
-    )
-    return valid.join(winners, ["ts", "source_file", "time_key"], "left_semi")
+    winners = valid.groupBy("ts").agg(F.min("source_file").alias("source_file"))
+    return valid.join(F.broadcast(winners), ["ts", "source_file"], "left_semi")
 
 
-def build_site_weather(sites: DataFrame, valid: DataFrame) -> DataFrame:
-    """Weather per (site_id, ts) from the nearest point of the winning snapshot."""
+def site_snapshots(sites: DataFrame, valid: DataFrame) -> DataFrame:
+    """(site_id, ts, source_file, point_idx, grid_lat, grid_lon, fields) per site and winning snapshot.
+
+    The nearest-point table has one row per site and layout, so it is
+    broadcast to the snapshots instead of shuffling the grids.
+    """
     nearest = nearest_grid_point(sites, valid).select("site_id", "layout_id", "point_idx", "grid_lat", "grid_lon")
     snaps = with_layout(winning_snapshots(valid)).select("source_file", "ts", "layout_id", "fields")
-    joined = snaps.join(nearest, "layout_id")
+    return snaps.join(F.broadcast(nearest), "layout_id")
+
+
+def build_site_weather(sites: DataFrame, valid: DataFrame) -> DataFrame:
+    """Weather per (site_id, ts) from the nearest point of the winning snapshot."""
+    joined = site_snapshots(sites, valid)
     return joined.select(
         "site_id", "ts", *point_values(joined, F.col("point_idx")), "grid_lat", "grid_lon", "point_idx", "source_file"
     )
 
 
-def derived_weather_variables(weather: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every field of each derived row's snapshot at its grid point, as (variable, value)."""
-    snaps = valid.select("source_file", "ts", "fields")
-    joined = weather.select("site_id", "ts", "source_file", "point_idx", "ws", "wd").join(snaps, ["source_file", "ts"])
-    stored = joined.select(
-        "site_id", "ts", "point_idx", "ws", "wd", "fields", F.explode("fields").alias("variable", "grid")
-    ).select("site_id", "ts", "variable", F.get(F.flatten("grid"), F.col("point_idx")).alias("value"))
-    derived = joined.select(
-        "site_id", "ts",
-        F.explode(F.array(
-            F.when(~F.map_contains_key("fields", F.lit("WS")), F.struct(F.lit("WS").alias("variable"), F.col("ws").alias("value"))),
-            F.when(~F.map_contains_key("fields", F.lit("WD")), F.struct(F.lit("WD").alias("variable"), F.col("wd").alias("value"))),
-        )).alias("d"),
-    ).where(F.col("d").isNotNull()).select("site_id", "ts", "d.variable", "d.value")
-    return stored.unionByName(derived)
+def derived_weather_variables(sites: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every field of each derived row's snapshot at its grid point, as (variable, value).
+
+    A snapshot without WS or WD also gets the derived value under that name.
+    """
+    joined = site_snapshots(sites, valid)
+    pos = F.col("point_idx")
+    ws, wd = point_values(joined, pos)
+    entries = F.concat(
+        F.transform(F.map_entries("fields"), lambda e: F.struct(
+            e["key"].alias("variable"), F.get(F.flatten(e["value"]), pos).alias("value"))),
+        F.filter(F.array(
+            F.when(~F.map_contains_key("fields", F.lit("WS")), F.struct(F.lit("WS").alias("variable"), ws.alias("value"))),
+            F.when(~F.map_contains_key("fields", F.lit("WD")), F.struct(F.lit("WD").alias("variable"), wd.alias("value"))),
+        ), lambda x: x.isNotNull()),
+    )
+    return joined.select("site_id", "ts", F.explode(entries).alias("e")).select("site_id", "ts", "e.variable", "e.value")
 
 
 def resolve_site_weather(stored: DataFrame, derived: DataFrame) -> DataFrame:

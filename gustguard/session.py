@@ -7,13 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a fleet run relies on: exact UTC wall clock for NTZ parsing, AQE for
-# runtime re-planning (coalescing, skew splitting and size-checked broadcasts).
+# runtime re-planning (coalescing, skew splitting and size-checked broadcasts,
+# within Spark's default broadcast threshold).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
