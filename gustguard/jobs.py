@@ -307,3 +307,82 @@ def detect_isolated(spark: SparkSession, folder: str) -> DataFrame:
     return detect.detect_isolated(prod, fleet.capacity, models.time_of_day_anomalies, fleet.settings).select(
         "site_id", "ts", "mw", *detect.FLAGS
     )
+
+
+# ---- whole-fleet runs and their outputs --------------------------------------------
+
+def run_fleet(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """site_id, ts, mw, mode and the three flags of every detected site.
+
+    Routes each site, runs its detector, and writes under ``output_root`` (or
+    a fresh folder under the checkpoint folder): ``flagged_series`` partitioned
+    by site, ``status`` with every site's route, and ``fleet_summary``. Returns
+    the written series.
+    """
+    from gustguard.plans import outputs
+
+    models = _models(spark, folder)
+    fleet = models.fleet
+    flags = outputs.fleet_flags(fleet, models)
+    root = outputs.run_folder(spark, output_root, "fleet-run")
+    if root is None:
+        return flags
+    written = outputs.write_site_series(flags, f"{root}/flagged_series")
+    outputs.write_table(fleet.routes, f"{root}/status")
+    outputs.write_table(outputs.fleet_summary(written, fleet), f"{root}/fleet_summary")
+    return written
+
+
+def fleet_weekly_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, week_end, n_outliers of the fleet run's flags, every week of each site's span."""
+    from gustguard.plans import outputs
+
+    models = _models(spark, folder)
+    return reports.weekly_outlier_counts(outputs.fleet_flags(models.fleet, models))
+
+
+def fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, year, mode, n_rows, outliers_pct of every detected site in the fleet run."""
+    from gustguard.plans import outputs
+
+    models = _models(spark, folder)
+    return outputs.fleet_summary(outputs.fleet_flags(models.fleet, models), models.fleet)
+
+
+def fleet_worst_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, week_end, ts, mw, kind: flagged readings of each detected site's worst week."""
+    from gustguard.plans import outputs
+
+    models = _models(spark, folder)
+    return outputs.fleet_worst_weeks(outputs.fleet_flags(models.fleet, models))
+
+
+def ingest_fleet(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """One status row per site; writes normalised production and site weather per site."""
+    from gustguard.plans import outputs
+
+    fleet = _fleet(spark, folder)
+    root = outputs.run_folder(spark, output_root, "fleet-ingest")
+    if root is not None:
+        outputs.write_site_series(fleet.production, f"{root}/production")
+        outputs.write_site_series(fleet.weather, f"{root}/weather")
+        outputs.write_table(fleet.quarantine, f"{root}/quarantine")
+    return outputs.ingest_status(fleet)
+
+
+def export_flagged_series(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """output_path, site_id, ts, mw and the three statistical flags, as written per site."""
+    from gustguard.plans import outputs
+
+    fleet = _fleet(spark, folder)
+    s = fleet.settings
+    name = F.element_at(F.split("production_path", "/"), -1)
+    out_path = F.concat("site_dir", F.lit("/"), F.regexp_replace(name, r"\.csv$", ""), F.lit(s.output_suffix))
+    paths = fleet.production_choice.select("site_id", out_path.alias("output_path"))
+    flagged = reports.statistical(fleet).select(*outputs.SERIES_COLUMNS).join(paths, "site_id").select(
+        "output_path", *outputs.SERIES_COLUMNS
+    )
+    root = outputs.run_folder(spark, output_root, "flagged-export")
+    if root is None:
+        return flagged
+    return outputs.write_site_series(flagged, f"{root}/flagged_series")

@@ -27,14 +27,20 @@ Distribution:
 from __future__ import annotations
 
 import math
+import sys
 import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The fitting and scoring helpers below run inside Python workers; they are
+# shipped by value so executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER = 0.5772156649
 
 NODE_SCHEMA = T.StructType([

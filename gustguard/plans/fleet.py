@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gustguard.functions.timeparts import floor_hour
 from gustguard.plans import weather as W
+from gustguard.session import materialize
 from gustguard.settings import DEFAULT, Settings
 from gustguard.sources import forecast, listing, metadata, production, weather_files
 from gustguard.sources.tables import read_table
@@ -61,8 +62,8 @@ class Fleet:
 
     @cached_property
     def production(self) -> DataFrame:
-        """site_id, ts, mw, line_no: one reading per timestamp."""
-        return production.normalize_production(self.parsed)
+        """site_id, ts, mw, line_no: one reading per timestamp (materialised)."""
+        return materialize(production.normalize_production(self.parsed))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -80,7 +81,7 @@ class Fleet:
     @cached_property
     def metadata(self) -> DataFrame:
         """site_id, has_record, capacity_mw, lat, lon."""
-        return metadata.resolve_site_metadata(self.metadata_values, self.settings)
+        return materialize(metadata.resolve_site_metadata(self.metadata_values, self.settings))
 
     @cached_property
     def provenance(self) -> DataFrame:
@@ -125,7 +126,7 @@ class Fleet:
     @cached_property
     def weather(self) -> DataFrame:
         """site_id, ts, ws, wd, source: the weather each site's detectors use."""
-        return W.resolve_site_weather(self.stored_weather, self.derived_weather)
+        return materialize(W.resolve_site_weather(self.stored_weather, self.derived_weather))
 
     # ---- profiles and routing ------------------------------------------------
     @cached_property
@@ -209,7 +210,9 @@ class Fleet:
             .otherwise("HYBRID")
         )
         mode = F.when(c("route") == "HYBRID", F.lit("HYBRID")).when(c("route") == "ISOLATED", F.lit(s.isolated_mode()))
-        return joined.withColumn("route", route).select("site_id", "route", mode.alias("mode"), c("year").cast("int").alias("year"))
+        return materialize(
+            joined.withColumn("route", route).select("site_id", "route", mode.alias("mode"), c("year").cast("int").alias("year"))
+        )
 
     def routed(self, route: str) -> DataFrame:
         return self.routes.where(F.col("route") == route).select("site_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gustguard.operators.forest import label_anomalies
 from gustguard.plans import reports
 from gustguard.plans.fleet import Fleet
+from gustguard.session import materialize
 
 
 class SiteModels:
@@ -24,17 +25,18 @@ class SiteModels:
 
     @cached_property
     def hybrid_rules(self) -> DataFrame:
-        return reports.hybrid_rules(self.fleet)
+        return materialize(reports.hybrid_rules(self.fleet))
 
     @cached_property
     def _weather(self) -> tuple[DataFrame, DataFrame]:
         s = self.settings
         features = self.hybrid_rules.select("site_id", "hour_ts", "mw", "ws", "wd")
-        return label_anomalies(
+        nodes, labels = label_anomalies(
             features, "site_id", ["hour_ts"], ["mw", "ws", "wd"],
             s.hybrid_trees, s.max_samples, s.hybrid_seed, s.contamination, s.score_chunk_rows,
             "hour_ts timestamp_ntz",
         )
+        return nodes, materialize(labels)
 
     @property
     def weather_anomalies(self) -> DataFrame:
@@ -52,11 +54,12 @@ class SiteModels:
             .join(eligible, "site_id", "left_semi")
             .select("site_id", "ts", "mw", F.hour("ts").cast("double").alias("hour"))
         )
-        return label_anomalies(
+        nodes, labels = label_anomalies(
             features, "site_id", ["ts"], ["mw", "hour"],
             s.isolated_trees, s.max_samples, s.isolated_seed, s.contamination, s.score_chunk_rows,
             "ts timestamp_ntz",
         )
+        return nodes, materialize(labels)
 
     @property
     def time_of_day_anomalies(self) -> DataFrame:
@@ -88,4 +91,4 @@ class SiteModels:
     def hybrid_hourly_frame(self) -> DataFrame:
         from gustguard.plans.detect import hybrid_macro
 
-        return hybrid_macro(self.hybrid_rules, self.weather_anomalies)
+        return materialize(hybrid_macro(self.hybrid_rules, self.weather_anomalies))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a fleet run relies on: exact UTC wall clock for NTZ parsing, AQE for
 # runtime re-planning (coalescing, skew splitting and size-checked broadcasts,
@@ -41,6 +42,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    ))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Tables that many later plans reuse (normalised production, resolved
+    weather, routes) are written once instead of being recomputed in every
+    branch; a lost executor then recomputes from the written files, not from
+    the raw inputs. Without ``spark.checkpoint.dir`` the table is persisted to
+    executor memory and disk instead, which avoids the recomputation but keeps
+    the lineage.
+    """
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
