@@ -386,3 +386,52 @@ def export_flagged_series(spark: SparkSession, folder: str, output_root: str | N
     if root is None:
         return flagged
     return outputs.write_site_series(flagged, f"{root}/flagged_series")
+
+
+# ---- streaming -----------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, output_root: str | None, name: str) -> str:
+    from gustguard.plans.outputs import run_folder
+
+    root = run_folder(spark, output_root, name)
+    if root is None:
+        raise RuntimeError("streaming jobs need spark.checkpoint.dir or an output_root")
+    return root
+
+
+def _streamed_fleet(spark: SparkSession, folder: str, output_root: str | None, name: str) -> Fleet:
+    from gustguard.streaming import production as SP
+
+    root = _stream_root(spark, output_root, name)
+    lines = SP.land_production_lines(spark, folder, root)
+    return SP.streamed_fleet(spark, folder, lines)
+
+
+def stream_normalize_production(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """site_id, ts, mw, line_no maintained from production lines read as a stream."""
+    return _streamed_fleet(spark, folder, output_root, "stream-production").production
+
+
+def stream_production_quarantine(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Streamed production lines whose time cannot be read."""
+    return _streamed_fleet(spark, folder, output_root, "stream-production").quarantine
+
+
+def stream_hourly_means(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """site_id, hour_ts, mw, n_rows, n_values maintained from streamed production lines."""
+    return _streamed_fleet(spark, folder, output_root, "stream-hourly").hourly
+
+
+def stream_detect_statistical(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Statistical flags of every streamed reading, revised as late lines arrive."""
+    fleet = _streamed_fleet(spark, folder, output_root, "stream-detect")
+    return reports.statistical(fleet).select("site_id", "ts", "mw", *detect.FLAGS)
+
+
+def stream_build_site_weather(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """site_id, ts, ws, wd, grid_lat, grid_lon, point_idx, source_file from forecasts read as a stream."""
+    from gustguard.streaming import weather as SW
+
+    root = _stream_root(spark, output_root, "stream-weather")
+    SW.land_site_weather(spark, folder, root)
+    return SW.current_site_weather(spark, root)
