@@ -87,3 +87,35 @@ def stored_weather_files(files: DataFrame, settings: Settings) -> DataFrame:
         .groupBy("site_id")
         .agg(F.min("path").alias("weather_path"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the two
+# listing jobs above.
+DISCOVER_SITES_SQL = r"""
+SELECT regexp_extract(path, '^.*?/sites/([^/]+)/.+$', 1) AS site_id, count(*) AS n_files
+FROM folder_listing
+WHERE regexp_matches(path, '^.*?/sites/[^/]+/.+$')
+GROUP BY 1
+"""
+
+SELECT_PRODUCTION_FILE_SQL = r"""
+WITH files AS (
+    SELECT path,
+           regexp_extract(path, '^.*?/sites/([^/]+)/(.+)$', 1) AS site_id,
+           regexp_extract(path, '^.*?/sites/([^/]+)/(.+)$', 2) AS rel_path
+    FROM folder_listing
+    WHERE regexp_matches(path, '^.*?/sites/[^/]+/.+$')
+),
+candidates AS (
+    SELECT site_id, min(path) AS production_path, count(*) AS n_candidates
+    FROM files
+    WHERE rel_path NOT LIKE '%/%'
+      AND suffix(rel_path, '.csv')
+      AND NOT contains(rel_path, 'wind_ts') AND NOT contains(rel_path, 'outliers')
+      AND NOT contains(rel_path, 'CLEANED') AND NOT contains(rel_path, 'timeseries_weather')
+    GROUP BY site_id
+)
+SELECT s.site_id, c.production_path, coalesce(c.n_candidates, 0) AS n_candidates
+FROM (SELECT DISTINCT site_id FROM files) s
+LEFT JOIN candidates c USING (site_id)
+"""
