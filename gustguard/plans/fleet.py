@@ -158,7 +158,17 @@ class Fleet:
         return (
             self.production.withColumn("hour_ts", floor_hour(F.col("ts")))
             .groupBy("site_id", "hour_ts")
-            .agg(F.avg("mw").alias("mw"), F.count("*").alias("n_rows"), F.count("mw").alias("n_values"))
+            .agg(
+                # Summed as decimals: exact, so the mean does not depend on row
+                # order. An hour holding a value beyond the decimal range (far
+                # outside any real reading) falls back to the double mean.
+                F.when(
+                    F.count_if(F.col("mw").isNotNull() & F.col("mw").try_cast("decimal(38,18)").isNull()) == 0,
+                    F.avg(F.col("mw").try_cast("decimal(38,18)")).cast("double"),
+                ).otherwise(F.avg("mw")).alias("mw"),
+                F.count("*").alias("n_rows"),
+                F.count("mw").alias("n_values"),
+            )
         )
 
     @cached_property

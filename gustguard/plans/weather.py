@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustguard.operators.nearest import nearest_points
-from gustguard.sources.forecast import grid_layouts, point_values, with_layout
+from gustguard.sources.forecast import flat_wind_fields, grid_layouts, point_values, wind_at, with_layout
 
 
 def nearest_grid_point(sites: DataFrame, valid: DataFrame) -> DataFrame:
@@ -40,10 +40,26 @@ def site_snapshots(sites: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def build_site_weather(sites: DataFrame, valid: DataFrame) -> DataFrame:
-    """Weather per (site_id, ts) from the nearest point of the winning snapshot."""
-    joined = site_snapshots(sites, valid)
-    return joined.select(
-        "site_id", "ts", *point_values(joined, F.col("point_idx")), "grid_lat", "grid_lon", "point_idx", "source_file"
+    """Weather per (site_id, ts) from the nearest point of the winning snapshot.
+
+    Each winning snapshot's grids are flattened once; the sites of its layout
+    (one small list per layout, as long as the fleet's sites needing weather)
+    are broadcast, and every site's point is picked from the flattened arrays
+    in one pass. No grid is copied per site and no grid is shuffled.
+    """
+    nearest = nearest_grid_point(sites, valid)
+    targets = nearest.groupBy("layout_id").agg(
+        F.collect_list(F.struct("site_id", "point_idx", "grid_lat", "grid_lon")).alias("targets")
+    )
+    snaps = with_layout(winning_snapshots(valid)).select("source_file", "ts", "layout_id", *flat_wind_fields())
+    joined = snaps.join(F.broadcast(targets), "layout_id")
+    picked = F.transform("targets", lambda t: F.struct(
+        t["site_id"].alias("site_id"), t["point_idx"].alias("point_idx"),
+        t["grid_lat"].alias("grid_lat"), t["grid_lon"].alias("grid_lon"),
+        *wind_at(t["point_idx"]),
+    ))
+    return joined.select("source_file", "ts", F.explode(picked).alias("p")).select(
+        "p.site_id", "ts", "p.ws", "p.wd", "p.grid_lat", "p.grid_lon", "p.point_idx", "source_file"
     )
 
 

@@ -48,21 +48,24 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     ))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder.
 
     Tables that many later plans reuse (normalised production, resolved
-    weather, routes) are written once instead of being recomputed in every
-    branch; a lost executor then recomputes from the written files, not from
-    the raw inputs. Without ``spark.checkpoint.dir`` the table is persisted to
-    executor memory and disk instead, which avoids the recomputation but keeps
-    the lineage.
+    weather, routes, forest labels) are written once instead of being
+    recomputed in every branch, and reading them back cuts the lineage, so a
+    lost executor recomputes from the written files, not from the raw inputs.
+    A written table is used rather than ``DataFrame.checkpoint``, which would
+    compute the plan twice and store Java-serialised rows. Without
+    ``spark.checkpoint.dir`` the table is persisted to executor memory and
+    disk instead, which avoids the recomputation but keeps the lineage.
     """
     spark = df.sparkSession
     if not has_checkpoint_dir(spark):
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -67,6 +67,22 @@ def point_values(valid: DataFrame, pos: Column) -> list[Column]:
     return [ws.alias("ws"), wd.alias("wd")]
 
 
+def flat_wind_fields() -> list[Column]:
+    """The wind grids of a snapshot flattened once, with flags for stored WS and WD."""
+    return [
+        _has("WS").alias("_has_ws"), _has("WD").alias("_has_wd"),
+        _flat("WS").alias("_ws"), _flat("WD").alias("_wd"), _flat("Uwind").alias("_u"), _flat("Vwind").alias("_v"),
+    ]
+
+
+def wind_at(pos: Column) -> list[Column]:
+    """ws and wd at a flattened position of the arrays from ``flat_wind_fields``."""
+    u, v = F.get(F.col("_u"), pos), F.get(F.col("_v"), pos)
+    ws = F.when(F.col("_has_ws"), F.get(F.col("_ws"), pos)).otherwise(wind_speed(u, v))
+    wd = F.when(F.col("_has_wd"), F.get(F.col("_wd"), pos)).otherwise(wind_direction(u, v))
+    return [ws.alias("ws"), wd.alias("wd")]
+
+
 def flatten_forecast_grid(valid: DataFrame) -> DataFrame:
     """One row per grid point of every usable snapshot."""
     exploded = valid.select("source_file", "ts", "fields", F.posexplode(_flat("lat")).alias("point_idx", "grid_lat"))

@@ -63,10 +63,11 @@ def parsed_lines(layouts: DataFrame, lines: DataFrame) -> DataFrame:
 
     Output: site_id, path, line_no, raw_time, ts (null when unreadable), mw.
     """
+    # One row per site: broadcast it so the lines stream through the join.
     usable = layouts.where(F.col("power_index").isNotNull()).select(
         "site_id", F.col("production_path").alias("path"), "time_index", "power_index"
     )
-    data = lines.where(F.col("line_no") >= 1).join(usable, "path")
+    data = lines.where(F.col("line_no") >= 1).join(F.broadcast(usable), "path")
     cells = csv_cells(F.col("line"))
     return (
         data.select("site_id", "path", "line_no", cells.alias("cells"), "time_index", "power_index")
@@ -85,14 +86,14 @@ def keep_first_line(parsed: DataFrame, value_cols: list[str]) -> DataFrame:
     """One row per (site_id, ts): the line with the smallest line_no wins.
 
     A plain grouped aggregate; partial aggregation runs before the shuffle and
-    the (site_id, ts) key spreads a large site over all reducers.
+    the (site_id, ts) key spreads a large site over all reducers. ``min_by``
+    keeps the first line's value even when it is null, and, unlike the minimum
+    of a struct, runs as a hash aggregate (no sort).
     """
-    first = F.min(F.struct("line_no", *value_cols)).alias("first")
     return (
         parsed.where(F.col("ts").isNotNull())
         .groupBy("site_id", "ts")
-        .agg(first)
-        .select("site_id", "ts", *[F.col(f"first.{c}").alias(c) for c in value_cols], F.col("first.line_no").alias("line_no"))
+        .agg(*[F.min_by(c, "line_no").alias(c) for c in value_cols], F.min("line_no").alias("line_no"))
     )
 
 

@@ -25,7 +25,8 @@ def read_stored_weather(weather_files: DataFrame, lines: DataFrame) -> DataFrame
     layout = weather_files.join(headers, "weather_path", "left").select(
         "site_id", F.col("weather_path").alias("path"), index_of("WS").alias("ws_index"), index_of("WD").alias("wd_index")
     )
-    data = lines.where(F.col("line_no") >= 1).join(layout, "path")
+    # One row per site: broadcast it so the lines stream through the join.
+    data = lines.where(F.col("line_no") >= 1).join(F.broadcast(layout), "path")
     cells = F.col("cells")
     parsed = (
         data.select("site_id", "line_no", csv_cells(F.col("line")).alias("cells"), "ws_index", "wd_index")
