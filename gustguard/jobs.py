@@ -379,7 +379,7 @@ def export_flagged_series(spark: SparkSession, folder: str, output_root: str | N
     name = F.element_at(F.split("production_path", "/"), -1)
     out_path = F.concat("site_dir", F.lit("/"), F.regexp_replace(name, r"\.csv$", ""), F.lit(s.output_suffix))
     paths = fleet.production_choice.select("site_id", out_path.alias("output_path"))
-    flagged = reports.statistical(fleet).select(*outputs.SERIES_COLUMNS).join(paths, "site_id").select(
+    flagged = reports.statistical(fleet).select(*outputs.SERIES_COLUMNS).join(F.broadcast(paths), "site_id").select(
         "output_path", *outputs.SERIES_COLUMNS
     )
     root = outputs.run_folder(spark, output_root, "flagged-export")

@@ -133,7 +133,7 @@ def fit_forest(
     counts = features.groupBy(group).agg(F.count("*").alias("_n"))
     u = _uniform(seed, [group, *row_key])
     pool = (
-        features.join(counts, group)
+        features.join(F.broadcast(counts), group)
         .where(u * F.col("_n") < F.lit(float(pool_rows)))
         .select(F.col(group).cast("string").alias("group_key"), *row_key, *feature_cols)
     )
@@ -204,7 +204,9 @@ def score_forest(
         F.col(group).cast("string").alias("group_key"),
         F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int").alias("_chunks"),
     )
-    rows = features.select(F.col(group).cast("string").alias("group_key"), *row_key, *feature_cols).join(counts, "group_key")
+    rows = features.select(F.col(group).cast("string").alias("group_key"), *row_key, *feature_cols).join(
+        F.broadcast(counts), "group_key"
+    )
     rows = rows.withColumn("_chunk", F.pmod(F.xxhash64(*[F.col(c) for c in row_key]), F.col("_chunks")).cast("int")).drop("_chunks")
     copies = packed.join(counts, "group_key").withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))).drop("_chunks")
     scorer = make_scorer(feature_cols, row_key)

@@ -225,8 +225,10 @@ class Fleet:
         )
 
     def routed(self, route: str) -> DataFrame:
-        return self.routes.where(F.col("route") == route).select("site_id")
+        """Sites of one route, marked for broadcast: one row per site, bounded by the fleet."""
+        return F.broadcast(self.routes.where(F.col("route") == route).select("site_id"))
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return self.metadata.select("site_id", "capacity_mw")
+        """site_id, capacity_mw, marked for broadcast: one row per site, bounded by the fleet."""
+        return F.broadcast(self.metadata.select("site_id", "capacity_mw"))

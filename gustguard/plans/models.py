@@ -51,7 +51,7 @@ class SiteModels:
         eligible = self.fleet.sample_gate.where(F.col("forest_ok")).select("site_id")
         features = (
             prod.where(F.col("mw").isNotNull())
-            .join(eligible, "site_id", "left_semi")
+            .join(F.broadcast(eligible), "site_id", "left_semi")
             .select("site_id", "ts", "mw", F.hour("ts").cast("double").alias("hour"))
         )
         nodes, labels = label_anomalies(

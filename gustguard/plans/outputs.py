@@ -60,7 +60,7 @@ def fleet_flags(fleet: Fleet, models) -> DataFrame:
     isolated = detect.detect_isolated(isolated_prod, fleet.capacity, models.time_of_day_anomalies, s).select(
         *SERIES_COLUMNS
     )
-    return materialize(hybrid.unionByName(isolated).join(routes.select("site_id", "mode"), "site_id").select(
+    return materialize(hybrid.unionByName(isolated).join(F.broadcast(routes.select("site_id", "mode")), "site_id").select(
         "site_id", "ts", "mw", "mode", "is_macro_outlier", "is_micro_outlier", "final_outlier"
     ))
 
@@ -123,7 +123,7 @@ def fleet_worst_weeks(flags: DataFrame) -> DataFrame:
     end = F.col("week_end")
     return (
         flags.where(F.col("final_outlier"))
-        .join(worst.select("site_id", "week_end"), "site_id")
+        .join(F.broadcast(worst.select("site_id", "week_end")), "site_id")
         .where(F.col("ts").between(end - F.expr("INTERVAL 7 DAYS"), end))
         .select(
             "site_id", "week_end", "ts", "mw",

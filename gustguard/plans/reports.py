@@ -122,7 +122,7 @@ def worst_week_slice(flagged: DataFrame, settings: Settings, worst: DataFrame |
         cond = (F.col("ts") >= lo) & (F.col("ts") < hi)
     else:
         cond = F.col("ts").between(end - F.expr("INTERVAL 7 DAYS"), end)
-    return flagged.join(worst.select("site_id", "week_end"), "site_id").where(cond)
+    return flagged.join(F.broadcast(worst.select("site_id", "week_end")), "site_id").where(cond)
 
 
 def output_labels(fleet: Fleet) -> DataFrame:

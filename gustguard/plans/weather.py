@@ -47,12 +47,8 @@ def build_site_weather(sites: DataFrame, valid: DataFrame) -> DataFrame:
     are broadcast, and every site's point is picked from the flattened arrays
     in one pass. No grid is copied per site and no grid is shuffled.
     """
-    nearest = nearest_grid_point(sites, valid)
-    targets = nearest.groupBy("layout_id").agg(
-        F.collect_list(F.struct("site_id", "point_idx", "grid_lat", "grid_lon")).alias("targets")
-    )
     snaps = with_layout(winning_snapshots(valid)).select("source_file", "ts", "layout_id", *flat_wind_fields())
-    joined = snaps.join(F.broadcast(targets), "layout_id")
+    joined = snaps.join(F.broadcast(_site_targets(sites, valid)), "layout_id")
     picked = F.transform("targets", lambda t: F.struct(
         t["site_id"].alias("site_id"), t["point_idx"].alias("point_idx"),
         t["grid_lat"].alias("grid_lat"), t["grid_lon"].alias("grid_lon"),
@@ -63,23 +59,41 @@ def build_site_weather(sites: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def _site_targets(sites: DataFrame, valid: DataFrame) -> DataFrame:
+    """(layout_id, targets): each layout's sites with their nearest point; one short list per layout."""
+    nearest = nearest_grid_point(sites, valid)
+    return nearest.groupBy("layout_id").agg(
+        F.collect_list(F.struct("site_id", "point_idx", "grid_lat", "grid_lon")).alias("targets")
+    )
+
+
 def derived_weather_variables(sites: DataFrame, valid: DataFrame) -> DataFrame:
     """Every field of each derived row's snapshot at its grid point, as (variable, value).
 
     A snapshot without WS or WD also gets the derived value under that name.
+    As in ``build_site_weather``, each winning snapshot's grids are flattened
+    once and all its sites' points are picked from them.
     """
-    joined = site_snapshots(sites, valid)
-    pos = F.col("point_idx")
-    ws, wd = point_values(joined, pos)
+    snaps = with_layout(winning_snapshots(valid)).select(
+        "ts", "layout_id", *flat_wind_fields(),
+        F.transform_values("fields", lambda _, grid: F.flatten(grid)).alias("_flat_fields"),
+    )
+    joined = snaps.join(F.broadcast(_site_targets(sites, valid)), "layout_id")
+    per_site = joined.select("ts", "_flat_fields", "_has_ws", "_has_wd", "_ws", "_wd", "_u", "_v",
+                             F.explode("targets").alias("t"))
+    pos = F.col("t.point_idx")
+    ws, wd = wind_at(pos)
     entries = F.concat(
-        F.transform(F.map_entries("fields"), lambda e: F.struct(
-            e["key"].alias("variable"), F.get(F.flatten(e["value"]), pos).alias("value"))),
+        F.transform(F.map_entries("_flat_fields"), lambda e: F.struct(
+            e["key"].alias("variable"), F.get(e["value"], pos).alias("value"))),
         F.filter(F.array(
-            F.when(~F.map_contains_key("fields", F.lit("WS")), F.struct(F.lit("WS").alias("variable"), ws.alias("value"))),
-            F.when(~F.map_contains_key("fields", F.lit("WD")), F.struct(F.lit("WD").alias("variable"), wd.alias("value"))),
+            F.when(~F.col("_has_ws"), F.struct(F.lit("WS").alias("variable"), ws.alias("value"))),
+            F.when(~F.col("_has_wd"), F.struct(F.lit("WD").alias("variable"), wd.alias("value"))),
         ), lambda x: x.isNotNull()),
     )
-    return joined.select("site_id", "ts", F.explode(entries).alias("e")).select("site_id", "ts", "e.variable", "e.value")
+    return per_site.select(F.col("t.site_id").alias("site_id"), "ts", F.explode(entries).alias("e")).select(
+        "site_id", "ts", "e.variable", "e.value"
+    )
 
 
 def resolve_site_weather(stored: DataFrame, derived: DataFrame) -> DataFrame:
