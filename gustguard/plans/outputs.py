@@ -17,18 +17,16 @@ from pyspark.sql import functions as F
 
 from gustguard.plans import detect, reports
 from gustguard.plans.fleet import Fleet
-from gustguard.session import has_checkpoint_dir, materialize, scratch_path
+from gustguard.session import materialize, scratch_path
 
 SERIES_COLUMNS = ["site_id", "ts", "mw", "is_macro_outlier", "is_micro_outlier", "final_outlier"]
 
 
-def run_folder(spark: SparkSession, output_root: str | None, name: str) -> str | None:
+def run_folder(spark: SparkSession, output_root: str | None, name: str) -> str:
     """Where a run writes: the caller's folder, else a fresh one under the checkpoint folder."""
     if output_root is not None:
         return output_root.rstrip("/")
-    if has_checkpoint_dir(spark):
-        return scratch_path(spark, name)
-    return None
+    return scratch_path(spark, name)
 
 
 def write_site_series(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a fleet run relies on: exact UTC wall clock for NTZ parsing, AQE for
@@ -42,12 +41,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    ))
-
-
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared checkpoint folder.
 
@@ -56,16 +49,12 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     recomputed in every branch, and reading them back cuts the lineage, so a
     lost executor recomputes from the written files, not from the raw inputs.
     A written table is used rather than ``DataFrame.checkpoint``, which would
-    compute the plan twice and store Java-serialised rows. Without
-    ``spark.checkpoint.dir`` the table is persisted to executor memory and
-    disk instead, which avoids the recomputation but keeps the lineage.
+    compute the plan twice and store Java-serialised rows. The tables stay
+    after the run: whoever owns the checkpoint folder expires its old content.
     """
-    spark = df.sparkSession
-    if not has_checkpoint_dir(spark):
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = scratch_path(spark, name)
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
