@@ -42,11 +42,17 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot in a reproducible shuffle; shard sizes differ by one row at most."""
     text = F.coalesce("text", F.lit(""))
-    sharded = sharding.assign_shards(_table(spark, folder, "documents").select("doc_id", "text"), SHARDS)
-    return sharded.select(
+    # The shuffle carries these digests instead of whole texts.
+    digests = _table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        sharding.row_identity().alias("identity"),
+    )
+    return sharding.assign_shards(digests, SHARDS, identity=F.col("identity")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

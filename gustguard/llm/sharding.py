@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NUMBERING_BUCKETS = 4096
@@ -34,18 +34,24 @@ def permute(rows: np.ndarray, total: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
+def row_identity() -> Column:
+    """What numbers a row unless the caller names something else: doc_id and text."""
+    return F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
+
+
+def assign_shards(docs: DataFrame, shards: int, seed: int = 17, identity: Column | None = None) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``; existing columns of these names give way.
 
-    Rows get global numbers from their content alone (a hash bucket, then the
-    order inside it), so reruns and retried tasks agree whatever the partitions
+    Rows get global numbers from their ``identity`` alone (a hash bucket, then
+    the order inside it), so reruns and retried tasks agree whatever the partitions
     are. Position p of the permuted order is slot p div ``shards`` of shard
     p mod ``shards``: shard sizes differ by at most one row and slots have no
-    gaps. Needs ``doc_id`` and ``text``; both may be null or repeated. Rows
-    equal in both get different positions. An empty table stays empty.
+    gaps. ``identity`` is a long, by default a hash of ``doc_id`` and ``text``,
+    which may be null or repeated; rows equal in it get different positions.
+    All columns travel with their row, so callers drop what they don't need.
+    An empty table stays empty.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    digest = F.xxhash64(F.col("doc_id"), text)
+    digest = row_identity() if identity is None else identity
     bucket = F.pmod(digest, F.lit(NUMBERING_BUCKETS)).cast("int")
     base = docs.drop("shard", "slot")
     # One row for each of at most NUMBERING_BUCKETS buckets, so it may be broadcast.
