@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustguard.llm import decontamination, mixing, quality, sharding, simhash
+from gustguard.llm import decontamination, language, licenses, mixing, quality, sharding, simhash, substrings
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 MIX_SHARE = 1.5
@@ -75,3 +75,37 @@ def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "class_distance",
         "word_distance",
     )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and labels of each document, with a score of 1 for an exact phrase."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    starts = F.col("phrases.first_word")
+    joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    alike = F.greatest(F.array_max("notices.similarity"), F.when(F.size("phrases") > 0, 1.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.coalesce(alike, F.lit(0.0)).alias("score"),
+        "notices",
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by its text; a quarter of the documents is held out of the learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    profiles = language.learn_profiles(docs.where(~held_out))
+    return language.predict_language(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of what is left."""
+    cut = substrings.cut_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
