@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustguard.llm import decontamination, language, licenses, mixing, quality, sharding, simhash, substrings
+from gustguard.llm import archives, decontamination, identifiers, language, licenses, mixing, quality, sharding, simhash, substrings
+from gustguard.session import scratch_path
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 MIX_SHARE = 1.5
@@ -109,3 +110,43 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     cut = substrings.cut_repeats(_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def converted_archives(files: DataFrame, rank_header: str) -> DataFrame:
+    """Convert ARC files (``path, content``), write WARC files and describe the records read back.
+
+    ``rank_header`` names the HTTP header with each page's number. Of equal
+    payloads, the page with the largest number is stored and the others refer to it.
+    """
+    spark = files.sparkSession
+    number = F.regexp_extract(F.col("http_headers").cast("string"), rf"(?i)\r\n{rank_header}: (\d+)\r\n", 1)
+    rank = F.when(number != "", number.cast("long"))
+    folder = scratch_path(spark, "warc")
+    archives.write_warc(archives.to_warc(archives.read_arc(files), rank), folder)
+    field = lambda name: F.try_element_at("headers", F.lit(name))
+    return archives.read_warc(spark, folder).select(
+        field("X-Rank").cast("long").alias("page_id"),
+        field("X-Payload-Length").cast("long").alias("payload_bytes"),
+        F.regexp_replace(field("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
+        "record_type",
+        field("X-Refers-To-Rank").cast("long").alias("refers_to"),
+        field("WARC-Target-URI").alias("url"),
+    )
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal identifiers in each document."""
+    found = identifiers.find_identifiers(_table(spark, folder, "documents"))
+    names = F.array(*[F.lit(kind) for kind in identifiers.KINDS])
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    # Removing a kind's numbers from the list tells how many there were.
+    count = lambda i: F.size("base") - F.size(F.array_remove("base.kind", i))
+    counts = [count(i).cast("long").alias(f"n_{kind}") for i, kind in enumerate(identifiers.KINDS)]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.sort_array(F.concat("base", "learned"))).alias("spans"),
+    )

@@ -19,10 +19,11 @@ WINDOW = 50
 SEED = 12
 # Text that one sorting task and one cutting task should hold.
 TASK_BYTES = 16 << 20
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 16 << 20
 _STEP = 1 << 20
 
-_ENTRY = np.dtype([("doc_id", "<i8"), ("tag", "<i8"), ("start", "<i4"), ("length", "<i4")])
+# A doc_id need not be unique, so the low half of a hash of the row stands beside it.
+_ENTRY = np.dtype([("doc_id", "<i8"), ("tag", "<u4"), ("start", "<i4"), ("length", "<i4")])
 
 
 def _digits(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -41,7 +42,7 @@ def equal_windows(data: np.ndarray, at: np.ndarray, depth: int = WINDOW) -> np.n
     only. A suffix alone in its group needs no further pass.
     """
     groups = np.full(len(at), -1, np.int64)
-    alive, prefix, read = np.arange(len(at)), np.zeros(len(at), np.uint64), 0
+    alive, prefix, read = np.arange(len(at), dtype=np.int32), np.zeros(len(at), np.uint64), 0
     while len(alive):
         # The first digit has eight bytes, later ones four beside the group's number.
         size = min(8 if not read else 4, depth - read)
@@ -105,9 +106,11 @@ def _lowest_owner(runs: list[bytes], doc_ids: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _pack(entries: np.ndarray, runs: list[bytes] | None = None) -> bytes:
-    columns = b"".join(np.ascontiguousarray(entries[name]).tobytes() for name in _ENTRY.names)
+    # Neighbours mostly come from the same document: differences compress well.
+    steps = np.diff(entries["doc_id"], prepend=0).astype("<i8")
+    columns = b"".join(np.ascontiguousarray(entries[name]).tobytes() for name in _ENTRY.names[1:])
     head = np.array([len(entries)], "<i8").tobytes()
-    return zstandard.compress(head + columns + b"".join(runs or []), 1)
+    return zstandard.compress(b"".join([head, steps.tobytes(), columns, *(runs or [])]), 3)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
@@ -116,7 +119,7 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
     entries = np.empty(count, _ENTRY)
     for name in _ENTRY.names:
         column = np.frombuffer(data, _ENTRY[name], count, at)
-        entries[name], at = column, at + column.nbytes
+        entries[name], at = np.cumsum(column) if name == "doc_id" else column, at + column.nbytes
     return entries, data[at:]
 
 
@@ -128,16 +131,21 @@ def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _target(tags: np.ndarray, buckets: int) -> np.ndarray:
-    return tags % buckets
+    return (tags % np.uint32(buckets)).astype(np.int64)
+
+
+def _new_rows(entries: np.ndarray) -> np.ndarray:
+    doc_id, tag = entries["doc_id"], entries["tag"]
+    return np.concatenate([[len(entries) > 0], (doc_id[1:] != doc_id[:-1]) | (tag[1:] != tag[:-1])])
 
 
 def _merged(entries: np.ndarray) -> np.ndarray:
     """Overlapping and touching stretches of one row joined."""
     if not len(entries):
         return entries
-    entries = entries[np.lexsort((entries["start"], entries["tag"]))]
+    entries = entries[np.lexsort((entries["start"], entries["tag"], entries["doc_id"]))]
     ends = entries["start"].astype(np.int64) + entries["length"]
-    row = np.cumsum(np.concatenate([[False], entries["tag"][1:] != entries["tag"][:-1]]))
+    row = np.cumsum(_new_rows(entries))
     reach = np.maximum.accumulate(ends + (row << 32)) - (row << 32)
     first = np.concatenate([[True], (row[1:] != row[:-1]) | (entries["start"][1:] > reach[:-1])])
     out = entries[first]
@@ -195,10 +203,10 @@ def _match_runs(packed: list[bytes], buckets: int) -> Iterator[tuple[int, bytes]
     del distinct
     counts = lengths - WINDOW + 1
     first = np.cumsum(counts) - counts
-    inside = np.arange(int(counts.sum())) - np.repeat(first, counts)
-    groups = equal_windows(data, np.repeat(np.cumsum(lengths) - lengths, counts) + inside)
+    inside = np.arange(int(counts.sum()), dtype=np.int32) - np.repeat(first.astype(np.int32), counts)
+    groups = equal_windows(data, np.repeat((np.cumsum(lengths) - lengths).astype(np.int32), counts) + inside)
     shared = np.flatnonzero(groups >= 0)
-    groups, run = groups[shared], np.repeat(np.arange(len(counts)), counts)[shared]
+    groups, run = groups[shared], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[shared]
     lowest = np.full(int(groups.max(initial=-1)) + 1, np.iinfo(np.int64).max)
     np.minimum.at(lowest, groups, owner[run])
     late = owner[run] > lowest[groups]
@@ -222,10 +230,12 @@ def _match_runs(packed: list[bytes], buckets: int) -> Iterator[tuple[int, bytes]
 def _cut(docs: pa.Table, packed: list[bytes]) -> pa.Table:
     """The documents of one cutting bucket without their covered stretches."""
     found = _merged(np.concatenate([np.empty(0, _ENTRY), *[_unpack(p)[0] for p in packed]]))
+    starts = np.flatnonzero(_new_rows(found)).tolist()
+    rows = {(int(found["doc_id"][s]), int(found["tag"][s])): slice(s, e) for s, e in zip(starts, [*starts[1:], len(found)])}
     kept, removed, spans = [], [], []
-    for tag, text in zip(docs["tag"].to_pylist(), docs["text"].to_pylist()):
+    for order, tag, text in zip(*(docs[c].to_pylist() for c in ("order", "tag", "text"))):
         text = text or b""
-        own = found[np.searchsorted(found["tag"], tag) : np.searchsorted(found["tag"], tag, "right")]
+        own = found[rows.get((order, tag), slice(0))]
         ends = own["start"] + own["length"]
         kept.append(b"".join(text[s:e] for s, e in zip([0, *ends.tolist()], [*own["start"].tolist(), len(text)])))
         removed.append(int(own["length"].sum()))
@@ -257,7 +267,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     largest = np.iinfo(np.int64).max
     order = F.coalesce(F.col("doc_id"), F.lit(int(largest)))
     read = docs.select(
-        "doc_id", order.alias("order"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("tag"), F.col("text").cast("binary").alias("text")
+        "doc_id", order.alias("order"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**32 - 1)).alias("tag"), F.col("text").cast("binary").alias("text")
     )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +284,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     runs = read.select(F.col("order").alias("doc_id"), "tag", "text").mapInArrow(deal, "bucket long, kind long, packed binary")
     covered = runs.groupBy("bucket").applyInArrow(match, "target long, packed binary")
-    aimed = read.select("doc_id", "tag", "text", F.pmod("tag", F.lit(targets)).alias("target"))
+    aimed = read.select("doc_id", "order", "tag", "text", F.pmod("tag", F.lit(targets)).alias("target"))
     return (
         aimed.groupBy("target")
         .cogroup(covered.groupBy("target"))
