@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ WINDOW = 50
 SEED = 12
 # Text that one sorting task and one cutting task should hold.
 TASK_BYTES = 16 << 20
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 12 << 20
 _STEP = 1 << 20
+_SORTED_AT_ONCE = 1 << 20
 
 # A doc_id need not be unique, so the low half of a hash of the row stands beside it.
 _ENTRY = np.dtype([("doc_id", "<i8"), ("tag", "<u4"), ("start", "<i4"), ("length", "<i4")])
@@ -96,21 +97,28 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return inner[whole], counts[whole], values[np.searchsorted(breaks, inner[whole], "right") - 1]
 
 
-def _lowest_owner(runs: list[bytes], doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+def _slices(text: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    for first in range(0, len(starts), 1 << 15):
+        part = slice(first, first + (1 << 15))
+        for start, end in zip(starts[part].tolist(), ends[part].tolist()):
+            yield text[start:end]
+
+
+def _lowest_owner(runs: Iterable[bytes], doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Number of each distinct run, the smallest doc_id that has it, and the runs by number."""
     numbers: dict[bytes, int] = {}
-    code = np.fromiter((numbers.setdefault(run, len(numbers)) for run in runs), np.int64, len(runs))
+    code = np.fromiter((numbers.setdefault(run, len(numbers)) for run in runs), np.int64, len(doc_ids))
     owner = np.full(len(numbers), np.iinfo(np.int64).max)
     np.minimum.at(owner, code, doc_ids)
     return code, owner, list(numbers)
 
 
-def _pack(entries: np.ndarray, runs: list[bytes] | None = None) -> bytes:
+def _pack(entries: np.ndarray, runs: Iterable[bytes] = ()) -> bytes:
     # Neighbours mostly come from the same document: differences compress well.
     steps = np.diff(entries["doc_id"], prepend=0).astype("<i8")
     columns = b"".join(np.ascontiguousarray(entries[name]).tobytes() for name in _ENTRY.names[1:])
     head = np.array([len(entries)], "<i8").tobytes()
-    return zstandard.compress(b"".join([head, steps.tobytes(), columns, *(runs or [])]), 3)
+    return zstandard.compress(b"".join([head, steps.tobytes(), columns, *runs]), 3)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
@@ -173,8 +181,8 @@ def _deal_runs(batch: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, int,
         entries["doc_id"], entries["tag"] = doc_ids[low + row], tags[low + row]
         entries["start"], entries["length"] = starts - at[row], counts + WINDOW - 1
         text = part.tobytes()
-        runs = [text[s:e] for s, e in zip(starts.tolist(), (starts + counts + WINDOW - 1).tolist())]
-        code, owner, distinct = _lowest_owner(runs, entries["doc_id"])
+        ends = starts + counts + WINDOW - 1
+        code, owner, _ = _lowest_owner(_slices(text, starts, ends), entries["doc_id"])
         known = entries["doc_id"] > owner[code]
         for bucket, packed in _covered(entries[known], buckets):
             yield bucket, 1, packed
@@ -182,15 +190,15 @@ def _deal_runs(batch: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, int,
         open_ = np.flatnonzero(~known)
         for bucket, chosen in _by_bucket((hashes[open_] % np.uint64(buckets)).astype(np.int64)):
             chosen = open_[chosen]
-            yield bucket, 0, _pack(entries[chosen], [runs[i] for i in chosen])
+            yield bucket, 0, _pack(entries[chosen], _slices(text, starts[chosen], ends[chosen]))
 
 
 def _match_runs(packed: list[bytes], buckets: int) -> Iterator[tuple[int, bytes]]:
     """Stretches of a sorting bucket's runs that a document with a smaller doc_id has as well."""
     parts, runs = [], []
     for entries, text in map(_unpack, packed):
-        ends = np.cumsum(entries["length"], dtype=np.int64).tolist()
-        runs += [text[s:e] for s, e in zip([0, *ends], ends)]
+        ends = np.cumsum(entries["length"], dtype=np.int64)
+        runs += _slices(text, ends - entries["length"], ends)
         parts.append(entries)
     if not parts:
         return
@@ -201,16 +209,27 @@ def _match_runs(packed: list[bytes], buckets: int) -> Iterator[tuple[int, bytes]
     data = np.frombuffer(b"".join(distinct), np.uint8)
     lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
     del distinct
-    counts = lengths - WINDOW + 1
-    first = np.cumsum(counts) - counts
-    inside = np.arange(int(counts.sum()), dtype=np.int32) - np.repeat(first.astype(np.int32), counts)
-    groups = equal_windows(data, np.repeat((np.cumsum(lengths) - lengths).astype(np.int32), counts) + inside)
-    shared = np.flatnonzero(groups >= 0)
-    groups, run = groups[shared], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[shared]
-    lowest = np.full(int(groups.max(initial=-1)) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(lowest, groups, owner[run])
-    late = owner[run] > lowest[groups]
-    run, inside = run[late], inside[shared[late]]
+    firsts = np.cumsum(lengths) - lengths
+    valid = np.ones(len(data) + 1, bool)
+    for back in range(1, WINDOW):
+        valid[firsts + lengths - back] = False
+    windows = np.flatnonzero(valid[: len(data)]).astype(np.int32)
+    # The leading byte parts the windows first, so that few of them are sorted at once.
+    lead = data[windows]
+    amount = np.cumsum(np.bincount(lead, minlength=256))
+    part_of = (amount // _SORTED_AT_ONCE)[lead]
+    late = []
+    for part in np.unique(part_of):
+        at = windows[part_of == part]
+        groups = equal_windows(data, at)
+        at, groups = at[groups >= 0], groups[groups >= 0]
+        owners = owner[np.searchsorted(firsts, at, "right") - 1]
+        lowest = np.full(int(groups.max(initial=-1)) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(lowest, groups, owners)
+        late.append(at[owners > lowest[groups]])
+    at = np.sort(np.concatenate([np.empty(0, np.int32), *late]))
+    run = np.searchsorted(firsts, at, "right") - 1
+    inside = at - firsts[run]
     # Neighbouring windows make one stretch of the run.
     begins = np.concatenate([[len(run) > 0], (run[1:] != run[:-1]) | (inside[1:] != inside[:-1] + 1)])
     begin = np.flatnonzero(begins)
@@ -227,6 +246,13 @@ def _match_runs(packed: list[bytes], buckets: int) -> Iterator[tuple[int, bytes]
     yield from _covered(np.concatenate([*found, stretch]), buckets)
 
 
+def _pack_rows(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _cut(docs: pa.Table, packed: list[bytes]) -> pa.Table:
     """The documents of one cutting bucket without their covered stretches."""
     found = _merged(np.concatenate([np.empty(0, _ENTRY), *[_unpack(p)[0] for p in packed]]))
@@ -280,16 +306,26 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         settled = [p for k, p in zip(kinds, packed) if k]
         found = list(_covered(np.concatenate([np.empty(0, _ENTRY), *[_unpack(p)[0] for p in settled]]), targets))
         found += _match_runs([p for k, p in zip(kinds, packed) if not k], targets)
-        return pa.table({"target": pa.array([b for b, _ in found], pa.int64()), "packed": pa.array([p for _, p in found], pa.binary())})
+        names, kinds = [b for b, _ in found], [1] * len(found)
+        return pa.table({"bucket": pa.array(names, pa.int64()), "kind": pa.array(kinds, pa.int64()), "packed": pa.array([p for _, p in found], pa.binary())})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, rows in _by_bucket(_target(batch["tag"].to_numpy().astype(np.uint32), targets)):
+                yield pa.record_batch({"bucket": [bucket], "kind": [0], "packed": pa.array([_pack_rows(batch.take(pa.array(rows)))], pa.binary())})
+
+    def cut(table: pa.Table) -> pa.Table:
+        kinds, packed = table["kind"].to_pylist(), table["packed"].to_pylist()
+        texts = [pa.ipc.open_stream(p).read_all() for k, p in zip(kinds, packed) if not k]
+        return _cut(pa.concat_tables(texts), [p for k, p in zip(kinds, packed) if k])
 
-    runs = read.select(F.col("order").alias("doc_id"), "tag", "text").mapInArrow(deal, "bucket long, kind long, packed binary")
-    covered = runs.groupBy("bucket").applyInArrow(match, "target long, packed binary")
-    aimed = read.select("doc_id", "order", "tag", "text", F.pmod("tag", F.lit(targets)).alias("target"))
+    dealt = "bucket long, kind long, packed binary"
+    runs = read.select(F.col("order").alias("doc_id"), "tag", "text").mapInArrow(deal, dealt)
+    covered = runs.groupBy("bucket").applyInArrow(match, dealt)
+    # Packed texts take about half the room of single ones in the shuffle.
     return (
-        aimed.groupBy("target")
-        .cogroup(covered.groupBy("target"))
-        .applyInArrow(
-            lambda texts, found: _cut(texts, found["packed"].to_pylist()),
-            "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_sha256 string",
-        )
+        read.mapInArrow(send, dealt)
+        .union(covered)
+        .groupBy("bucket")
+        .applyInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_sha256 string")
     )
