@@ -18,7 +18,7 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # A number that may be an identifier if its context says so.
-NUMBER = r"(?<![A-Za-z0-9.])[0-9][0-9 ().-]{5,22}+(?![A-Za-z0-9])"
+NUMBER = r"(?<![A-Za-z0-9.])[0-9](?:[ ().-]{0,2}[0-9]){5,18}+(?![A-Za-z0-9])"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 CONTEXT = r"(\S{1,20}\s{0,2})$"

@@ -69,9 +69,10 @@ def tree_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]
     distance to it, and all fingerprints search the tree together. From a node
     at distance d, a search follows only the edges d - radius to d + radius.
     """
-    group = np.arange(len(prints))
+    everyone = np.arange(len(prints))
+    group = everyone.copy()
     left, right = [], []
-    stack = [(group, group)]
+    stack = [(everyone, everyone)]
     while stack:
         nodes, searching = stack.pop()
         root = nodes[0]
