@@ -10,18 +10,16 @@ Rows scoring strictly above the group's linearly interpolated
 
 Distribution:
 
-* **sample** - each row gets a uniform hash of (seed, group, row key); a row
-  joins its group's pool when the hash falls below ``pool_rows / n``. The pool
-  (about ``trees x max_samples`` rows at most) is all a fit ever sees, so no
-  whole series enters a Python worker.
-* **fit** - ``applyInPandas`` per group over the pool; the trees' random draws
-  come from a generator seeded by (seed, group), so the forest is the same for
-  any partitioning and every run.
+* **sample** - the rows of a group are numbered by their key, each tree draws
+  distinct numbers from the whole range, and a join brings the drawn rows. The
+  numbering counts rows in hash buckets, so a large group is many tasks.
+* **fit** - ``applyInPandas`` per (group, tree) on at most ``max_samples``
+  rows; the random draws are seeded by (seed, group, tree), so the forest is
+  the same for any partitioning and every run.
 * **score** - rows are cut into chunks of at most ``chunk_rows``; the packed
   forest of a group is copied to each of its chunks and both are co-grouped,
   so a very large group is scored by many tasks.
-* **threshold** - the exact quantile comes from per-bucket score counts and
-  the few rows of the bucket holding the quantile rank.
+* **threshold** - the exact quantile comes from counts of distinct scores.
 """
 
 from __future__ import annotations
@@ -29,6 +27,7 @@ from __future__ import annotations
 import math
 import sys
 import zlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,6 +36,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gustguard.session import materialize
+
 # The fitting and scoring helpers below run inside Python workers; they are
 # shipped by value so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -93,63 +94,78 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, limit: int) -> list[tupl
     return [tuple(n) for n in nodes]
 
 
-def _group_seed(seed: int, key: str) -> list[int]:
-    return [int(seed), zlib.crc32(key.encode("utf-8"))]
+NUMBERING_BUCKETS = 256
+
+
+def _random(seed: int, key: str, tree: int) -> np.random.Generator:
+    return np.random.default_rng([int(seed), zlib.crc32(key.encode("utf-8")), tree])
+
+
+def make_drawer(trees: int, max_samples: int, seed: int):
+    """Draws each tree's row numbers for the groups of a (group_key, n) table."""
+    def draw(batches):
+        for pdf in batches:
+            for key, n in zip(pdf["group_key"], pdf["n"]):
+                size = min(max_samples, int(n))
+                picks = [_random(seed, key, t).choice(int(n), size=size, replace=False) for t in range(trees)]
+                yield pd.DataFrame({"group_key": key, "tree": np.repeat(np.arange(trees), size), "number": np.concatenate(picks)})
 
+    return draw
 
-def make_fitter(feature_cols: list[str], order_cols: list[str], trees: int, max_samples: int, seed: int):
+
+def make_fitter(feature_cols: list[str], order_cols: list[str], seed: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = str(pdf["group_key"].iloc[0])
-        pdf = pdf.sort_values(order_cols, kind="mergesort")
-        x = pdf[feature_cols].to_numpy(dtype=np.float64)
-        n = len(x)
-        psi = min(max_samples, n)
-        limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-        rng = np.random.default_rng(_group_seed(seed, key))
-        rows = []
-        for t in range(trees):
-            pick = rng.choice(n, size=psi, replace=False)
-            for node in _grow_tree(x[pick], rng, limit):
-                rows.append((key, t, *node, psi))
-        out = pd.DataFrame(rows, columns=[f.name for f in NODE_SCHEMA.fields])
-        return out.astype({"tree": "int32", "node": "int32", "depth": "int32", "feature": "int32",
-                           "left": "int32", "right": "int32", "size": "int32", "sample_size": "int32"})
+        key, tree = str(pdf["group_key"].iloc[0]), int(pdf["tree"].iloc[0])
+        x = pdf.sort_values(order_cols, kind="mergesort")[feature_cols].to_numpy(dtype=np.float64)
+        limit = int(math.ceil(math.log2(len(x)))) if len(x) > 1 else 0
+        # The draw of the rows used the generator without this offset.
+        rows = [(key, tree, *node, len(x)) for node in _grow_tree(x, _random(seed + 1, key, tree), limit)]
+        return pd.DataFrame(rows, columns=[f.name for f in NODE_SCHEMA.fields])
 
     return fit
 
 
-def _uniform(seed: int, cols: list[str]):
-    """A uniform value in [0, 1) from a hash of the seed and the given columns."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
+def draw_samples(
+    features: DataFrame, group: str, row_key: list[str], feature_cols: list[str], trees: int, max_samples: int, seed: int
+) -> DataFrame:
+    """``group_key, tree``, row key and features: ``min(max_samples, n)`` distinct rows of the whole group for each tree.
+
+    Rows with a null, NaN or infinite feature take no part.
+    """
+    finite = [F.abs(F.col(c)) < F.lit(float("inf")) for c in feature_cols]
+    rows = features.where(reduce(lambda x, y: x & y, finite)).select(
+        F.col(group).cast("string").alias("group_key"),
+        F.pmod(F.xxhash64(*row_key), F.lit(NUMBERING_BUCKETS)).alias("bucket"),
+        *row_key,
+        *feature_cols,
+    )
+    counts = rows.groupBy("group_key", "bucket").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("group_key").orderBy("bucket")
+    firsts = counts.withColumn("first", F.sum("n").over(before) - F.col("n")).drop("n")
+    place = F.row_number().over(Window.partitionBy("group_key", "bucket").orderBy(*row_key, *feature_cols))
+    numbered = rows.withColumn("place", place).join(firsts, ["group_key", "bucket"]).withColumn("number", F.col("first") + F.col("place") - 1)
+    sizes = counts.groupBy("group_key").agg(F.sum("n").alias("n"))
+    drawn = sizes.mapInPandas(make_drawer(trees, max_samples, seed), "group_key string, tree int, number long")
+    return numbered.join(drawn, ["group_key", "number"]).select("group_key", "tree", *row_key, *feature_cols)
 
 
 def fit_forest(
     features: DataFrame, group: str, row_key: list[str], feature_cols: list[str],
     trees: int, max_samples: int, seed: int,
 ) -> DataFrame:
-    """Fit one forest per group; returns the node table (NODE_SCHEMA, group_key = group value)."""
-    pool_rows = trees * max_samples
-    counts = features.groupBy(group).agg(F.count("*").alias("_n"))
-    u = _uniform(seed, [group, *row_key])
-    pool = (
-        features.join(F.broadcast(counts), group)
-        .where(u * F.col("_n") < F.lit(float(pool_rows)))
-        .select(F.col(group).cast("string").alias("group_key"), *row_key, *feature_cols)
-    )
-    fitter = make_fitter(feature_cols, row_key, trees, max_samples, seed)
-    return pool.groupBy("group_key").applyInPandas(fitter, NODE_SCHEMA)
+    """Fit one forest per group; returns the stored node table (NODE_SCHEMA, group_key = group value)."""
+    samples = draw_samples(features, group, row_key, feature_cols, trees, max_samples, seed)
+    fitter = make_fitter(feature_cols, [*row_key, *feature_cols], seed)
+    return materialize(samples.groupBy("group_key", "tree").applyInPandas(fitter, NODE_SCHEMA), "forest")
 
 
 def pack_forest(nodes: DataFrame) -> DataFrame:
     """One row per group with the forest as an array ordered by (tree, node)."""
-    leaf_value = F.when(F.col("feature") < 0, F.col("depth") + F.lit(0.0))
     node = F.struct("tree", "node", "feature", "split", "left", "right", "depth", "size")
     return nodes.groupBy("group_key").agg(
         F.sort_array(F.collect_list(node)).alias("nodes"),
         F.first("sample_size").alias("sample_size"),
-        F.max("tree").alias("_last_tree"),
-    ).drop("_last_tree")
+    )
 
 
 def make_scorer(feature_cols: list[str], key_cols: list[str], batch: int = 20_000):
@@ -205,7 +221,7 @@ def score_forest(
         F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int").alias("_chunks"),
     )
     rows = features.select(F.col(group).cast("string").alias("group_key"), *row_key, *feature_cols).join(
-        F.broadcast(counts), "group_key"
+        counts, "group_key"
     )
     rows = rows.withColumn("_chunk", F.pmod(F.xxhash64(*[F.col(c) for c in row_key]), F.col("_chunks")).cast("int")).drop("_chunks")
     copies = packed.join(counts, "group_key").withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))).drop("_chunks")
@@ -217,48 +233,32 @@ def score_forest(
     )
 
 
-def quantile_threshold(scored: DataFrame, q: float, buckets: int = 1 << 16) -> DataFrame:
+def quantile_threshold(scored: DataFrame, q: float) -> DataFrame:
     """Exact linearly interpolated quantile of ``score`` per group_key.
 
-    Rows are counted per score bucket; the running count locates the bucket of
-    each needed rank, and only the rows of those buckets are ranked.
+    Rows are counted per distinct score, so many equal ones are a single row,
+    and the running count finds the two scores around the quantile's rank.
     """
-    s = scored.where(F.col("score").isNotNull()).select("group_key", "score",
-                                                          F.least(F.floor(F.col("score") * buckets), F.lit(buckets - 1)).cast("int").alias("b"))
-    n = s.groupBy("group_key").agg(F.count("*").alias("n"))
-    per_bucket = s.groupBy("group_key", "b").agg(F.count("*").alias("c"))
-    run = Window.partitionBy("group_key").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_bucket.withColumn("upto", F.sum("c").over(run)).withColumn("before", F.col("upto") - F.col("c"))
-    pos = n.select("group_key", "n", (F.lit(q) * (F.col("n") - 1)).alias("pos"))
-    ranks = pos.select("group_key", "pos", F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("rank")).distinct()
-    located = ranks.join(cum, "group_key").where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("upto")))
-    needed = located.select("group_key", "b", "before").distinct()
-    inside = s.join(needed, ["group_key", "b"]).withColumn(
-        "rank", F.col("before") + F.row_number().over(Window.partitionBy("group_key", "b").orderBy("score")) - 1
-    )
-    values = inside.join(ranks.select("group_key", "rank"), ["group_key", "rank"]).select("group_key", "rank", "score")
-    lo = values.select("group_key", F.col("rank").alias("lo_rank"), F.col("score").alias("lo"))
-    hi = values.select("group_key", F.col("rank").alias("hi_rank"), F.col("score").alias("hi"))
-    bounds = pos.withColumn("lo_rank", F.floor("pos").cast("long")).withColumn("hi_rank", F.ceil("pos").cast("long"))
-    return (
-        bounds.join(lo, ["group_key", "lo_rank"])
-        .join(hi, ["group_key", "hi_rank"])
-        .select("group_key", (F.col("lo") + (F.col("pos") - F.col("lo_rank")) * (F.col("hi") - F.col("lo"))).alias("threshold"))
+    counts = scored.where(F.col("score").isNotNull()).groupBy("group_key", "score").agg(F.count("*").alias("c"))
+    running = Window.partitionBy("group_key").orderBy("score")
+    ranked = counts.withColumn("upto", F.sum("c").over(running)).withColumn(
+        "pos", F.lit(q) * (F.sum("c").over(Window.partitionBy("group_key")) - 1)
     )
+    at = lambda rank: F.min(F.when(F.col("upto") > rank, F.col("score")))
+    found = ranked.groupBy("group_key").agg(F.first("pos").alias("pos"), at(F.floor("pos")).alias("lo"), at(F.ceil("pos")).alias("hi"))
+    return found.select("group_key", (F.col("lo") + (F.col("pos") - F.floor("pos")) * (F.col("hi") - F.col("lo"))).alias("threshold"))
 
 
 def label_anomalies(
-    features: DataFrame, group: str, row_key: list[str], feature_cols: list[str],
-    trees: int, max_samples: int, seed: int, contamination: float, chunk_rows: int, key_schema: str,
-) -> tuple[DataFrame, DataFrame]:
-    """(nodes, labels): the fitted node table and group, row_key, score, is_anomaly per row."""
-    nodes = fit_forest(features, group, row_key, feature_cols, trees, max_samples, seed)
-    packed = pack_forest(nodes)
+    features: DataFrame, nodes: DataFrame, group: str, row_key: list[str], feature_cols: list[str],
+    contamination: float, chunk_rows: int, key_schema: str,
+) -> DataFrame:
+    """group, row_key, score and is_anomaly of each row, by the fitted ``nodes``."""
     schema = f"group_key string, {key_schema}, score double"
-    scored = score_forest(features, packed, group, row_key, feature_cols, chunk_rows, schema)
+    # Stored, as both the threshold and the labels read the scores.
+    scored = materialize(score_forest(features, pack_forest(nodes), group, row_key, feature_cols, chunk_rows, schema), "scores")
     threshold = quantile_threshold(scored, 1.0 - contamination)
-    labels = scored.join(threshold, "group_key", "left").select(
+    return scored.join(threshold, "group_key", "left").select(
         F.col("group_key").alias(group), *row_key, "score",
         F.coalesce(F.col("score") > F.col("threshold"), F.lit(False)).alias("is_anomaly"),
     )
-    return nodes, labels

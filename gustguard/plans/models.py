@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustguard.operators.forest import label_anomalies
+from gustguard.operators.forest import fit_forest, label_anomalies
 from gustguard.plans import reports
 from gustguard.plans.fleet import Fleet
 from gustguard.session import materialize
@@ -28,38 +28,54 @@ class SiteModels:
         return materialize(reports.hybrid_rules(self.fleet))
 
     @cached_property
-    def _weather(self) -> tuple[DataFrame, DataFrame]:
+    def _weather_features(self) -> DataFrame:
+        return self.hybrid_rules.select("site_id", "hour_ts", "mw", "ws", "wd")
+
+    @cached_property
+    def _weather_nodes(self) -> DataFrame:
+        s = self.settings
+        return fit_forest(
+            self._weather_features, "site_id", ["hour_ts"], ["mw", "ws", "wd"], s.hybrid_trees, s.max_samples, s.hybrid_seed
+        )
+
+    @cached_property
+    def _weather_labels(self) -> DataFrame:
         s = self.settings
-        features = self.hybrid_rules.select("site_id", "hour_ts", "mw", "ws", "wd")
-        nodes, labels = label_anomalies(
-            features, "site_id", ["hour_ts"], ["mw", "ws", "wd"],
-            s.hybrid_trees, s.max_samples, s.hybrid_seed, s.contamination, s.score_chunk_rows,
-            "hour_ts timestamp_ntz",
+        return label_anomalies(
+            self._weather_features, self._weather_nodes, "site_id", ["hour_ts"], ["mw", "ws", "wd"],
+            s.contamination, s.score_chunk_rows, "hour_ts timestamp_ntz",
         )
-        return nodes, materialize(labels)
 
     @property
     def weather_anomalies(self) -> DataFrame:
         """site_id, hour_ts, score, is_anomaly for every complete hour of weather-aware sites."""
-        return self._weather[1]
+        return self._weather_labels
 
     @cached_property
-    def _time_of_day(self) -> tuple[DataFrame, DataFrame]:
-        s = self.settings
-        s.isolated_mode()
+    def _time_of_day_features(self) -> DataFrame:
         prod = self.fleet.production.join(self.fleet.routed("ISOLATED"), "site_id", "left_semi")
         eligible = self.fleet.sample_gate.where(F.col("forest_ok")).select("site_id")
-        features = (
+        return (
             prod.where(F.col("mw").isNotNull())
-            .join(F.broadcast(eligible), "site_id", "left_semi")
+            .join(eligible, "site_id", "left_semi")
             .select("site_id", "ts", "mw", F.hour("ts").cast("double").alias("hour"))
         )
-        nodes, labels = label_anomalies(
-            features, "site_id", ["ts"], ["mw", "hour"],
-            s.isolated_trees, s.max_samples, s.isolated_seed, s.contamination, s.score_chunk_rows,
-            "ts timestamp_ntz",
+
+    @cached_property
+    def _time_of_day_nodes(self) -> DataFrame:
+        s = self.settings
+        s.isolated_mode()
+        return fit_forest(
+            self._time_of_day_features, "site_id", ["ts"], ["mw", "hour"], s.isolated_trees, s.max_samples, s.isolated_seed
+        )
+
+    @cached_property
+    def _time_of_day_labels(self) -> DataFrame:
+        s = self.settings
+        return label_anomalies(
+            self._time_of_day_features, self._time_of_day_nodes, "site_id", ["ts"], ["mw", "hour"],
+            s.contamination, s.score_chunk_rows, "ts timestamp_ntz",
         )
-        return nodes, materialize(labels)
 
     @property
     def time_of_day_anomalies(self) -> DataFrame:
@@ -67,7 +83,7 @@ class SiteModels:
         prod = self.fleet.production.join(self.fleet.routed("ISOLATED"), "site_id", "left_semi").select("site_id", "ts")
         if self.settings.isolated_method != "ISO_FOREST":
             return prod.select("site_id", "ts", F.lit(None).cast("double").alias("score"), F.lit(False).alias("is_anomaly"))
-        labels = self._time_of_day[1]
+        labels = self._time_of_day_labels
         return prod.join(labels, ["site_id", "ts"], "left").select(
             "site_id", "ts", "score", F.coalesce("is_anomaly", F.lit(False)).alias("is_anomaly")
         )
@@ -75,10 +91,10 @@ class SiteModels:
     @property
     def model_nodes(self) -> DataFrame:
         """Node tables of both forests, one row per (model, site, tree, node)."""
-        weather = self._weather[0].withColumn("model", F.lit("weather"))
+        weather = self._weather_nodes.withColumn("model", F.lit("weather"))
         parts = [weather]
         if self.settings.isolated_method == "ISO_FOREST":
-            parts.append(self._time_of_day[0].withColumn("model", F.lit("time_of_day")))
+            parts.append(self._time_of_day_nodes.withColumn("model", F.lit("time_of_day")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -38,7 +38,7 @@ def test_quantile_threshold_is_exact(spark):
     rows += [("b", int(i), float(v)) for i, v in enumerate(rng.beta(2, 5, 37))]
     rows += [("c", 0, 0.5)]
     df = spark.createDataFrame(rows, "group_key string, i long, score double")
-    got = {r.group_key: r.threshold for r in forest.quantile_threshold(df, 0.96, buckets=64).collect()}
+    got = {r.group_key: r.threshold for r in forest.quantile_threshold(df, 0.96).collect()}
     pdf = pd.DataFrame(rows, columns=["group_key", "i", "score"])
     for key, g in pdf.groupby("group_key"):
         assert abs(got[key] - float(np.quantile(g.score, 0.96))) < 1e-12, key
@@ -47,15 +47,36 @@ def test_quantile_threshold_is_exact(spark):
 def test_forest_is_deterministic_and_flags_the_share(spark):
     rng = np.random.default_rng(1)
     normal = [("s", int(i), float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 1, (2000, 2)))]
-    outliers = [("s", 10_000 + i, 8.0 + i, -8.0) for i in range(20)]
-    df = spark.createDataFrame(normal + outliers, "site string, i long, x double, y double")
-    args = dict(group="site", row_key=["i"], feature_cols=["x", "y"], trees=50, max_samples=256, seed=3,
-                contamination=0.04, chunk_rows=700, key_schema="i long")
-    nodes, labels = forest.label_anomalies(df, **args)
-    first = labels.orderBy("i").toPandas()
-    again = forest.label_anomalies(df.repartition(7), **args)[1].orderBy("i").toPandas()
-    pd.testing.assert_frame_equal(first, again)
+    far = [("s", 10_000 + i, 8.0 + i, -8.0) for i in range(20)]
+    # An infinite reading of one site takes no part in its fit and leaves the other site alone.
+    broken = [("t", int(i), float(x), float("inf") if i == 3 else 0.5) for i, x in enumerate(rng.normal(0, 1, 300))]
+    df = spark.createDataFrame(normal + far + broken, "site string, i long, x double, y double")
+    columns = dict(group="site", row_key=["i"], feature_cols=["x", "y"])
+
+    def run(rows):
+        nodes = forest.fit_forest(rows, **columns, trees=50, max_samples=256, seed=3)
+        labels = forest.label_anomalies(rows, nodes, **columns, contamination=0.04, chunk_rows=700, key_schema="i long")
+        return nodes, labels.where("site = 's'").orderBy("i").toPandas()
+
+    nodes, first = run(df)
+    pd.testing.assert_frame_equal(first, run(df.where("site = 's'").repartition(7))[1])
     share = first.is_anomaly.mean()
     assert 0.035 <= share <= 0.045
     assert first[first.i >= 10_000].is_anomaly.all()
-    assert nodes.select("tree").distinct().count() == 50
+    assert nodes.select("group_key", "tree").distinct().count() == 100
+
+
+def test_each_tree_draws_distinct_rows_of_the_whole_group(spark):
+    rows = spark.range(60_000).selectExpr("'s' as site", "id as i", "rand(4) as x")
+    stored = spark.createDataFrame(rows.toPandas())
+
+    def drawn(df):
+        return forest.draw_samples(df, "site", ["i"], ["x"], 40, 256, 3).groupBy("tree").agg({"i": "collect_set"}).toPandas()
+
+    first, again = drawn(stored), drawn(stored.repartition(9))
+    trees = {t: sorted(s) for t, s in first.itertuples(index=False)}
+    assert trees == {t: sorted(s) for t, s in again.itertuples(index=False)}
+    assert len(trees) == 40 and all(len(s) == 256 for s in trees.values())
+    assert min(min(s) for s in trees.values()) < 1_000 and max(max(s) for s in trees.values()) > 59_000
+    # Trees draw from all rows, not from a common pool.
+    assert len(set().union(*trees.values())) > 9_000
