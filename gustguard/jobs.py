@@ -108,9 +108,12 @@ def nearest_grid_point(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def build_site_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """site_id, ts, ws, wd, grid_lat, grid_lon, point_idx, source_file."""
-    return _fleet(spark, folder).derived_weather
+def build_site_weather(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """site_id, ts, ws, wd, grid_lat, grid_lon, point_idx, source_file, written per site in time order."""
+    from gustguard.plans import outputs
+
+    root = outputs.run_folder(spark, output_root, "site-weather")
+    return outputs.write_site_series(_fleet(spark, folder).derived_weather, f"{root}/weather")
 
 
 def derived_weather_variables(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,12 +222,12 @@ def flagged_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """site_id, week_end, n_outliers: flagged readings per Monday-to-Sunday week."""
+    """site_id, week_end, n_flagged: flagged readings per Monday-to-Sunday week."""
     return reports.weekly_outlier_counts(reports.statistical(_fleet(spark, folder)))
 
 
 def worst_week(spark: SparkSession, folder: str) -> DataFrame:
-    """site_id, week_end, n_outliers: each site's week with the most flags."""
+    """site_id, week_end, n_flagged: each site's week with the most flags."""
     return reports.worst_week(reports.weekly_outlier_counts(reports.statistical(_fleet(spark, folder))))
 
 
@@ -242,11 +245,11 @@ def worst_week_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statistical_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """site_id, year, n_rows, outliers_pct of the statistical detector."""
+    """site_id, year, n_rows, flagged_pct of the statistical detector."""
     fleet = _fleet(spark, folder)
     return reports.outlier_rate(reports.statistical(fleet)).join(
         fleet.profile.select("site_id", "year"), "site_id"
-    ).select("site_id", "year", "n_rows", "outliers_pct")
+    ).select("site_id", "year", "n_rows", "flagged_pct")
 
 
 # ---- forests and model-based detectors -------------------------------------------
@@ -309,6 +312,27 @@ def detect_isolated(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def site_flag_rates_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """route, site_id, mode, n_rows, n_macro, n_micro, flagged_pct: all detectors on the same readings.
+
+    The power-only detectors run on every routed site, the weather-aware one
+    where its route allows. Rows with a null site_id pool a route's readings.
+    """
+    from gustguard.plans.models import SiteModels
+
+    fleet = _fleet(spark, folder)
+    models = SiteModels(fleet, power_routes=("HYBRID", "ISOLATED"))
+    routes = fleet.routes.where(F.col("route").isin("HYBRID", "ISOLATED")).select("site_id", "route")
+    prod = fleet.production.join(routes, "site_id", "left_semi")
+    hybrid = fleet.production.join(fleet.routed("HYBRID"), "site_id", "left_semi")
+    flags = {
+        "ISOLATED_ISO_FOREST": detect.detect_isolated(prod, fleet.capacity, models.time_of_day_anomalies, fleet.settings),
+        "ISOLATED_STATISTICAL": detect.detect_statistical(prod, fleet.capacity, fleet.settings),
+        "HYBRID": detect.detect_hybrid(hybrid, models.hybrid_hourly_frame, fleet.settings),
+    }
+    return reports.flag_rates(flags, routes)
+
+
 # ---- whole-fleet runs and their outputs --------------------------------------------
 
 def run_fleet(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -325,8 +349,6 @@ def run_fleet(spark: SparkSession, folder: str, output_root: str | None = None)
     fleet = models.fleet
     flags = outputs.fleet_flags(fleet, models)
     root = outputs.run_folder(spark, output_root, "fleet-run")
-    if root is None:
-        return flags
     written = outputs.write_site_series(flags, f"{root}/flagged_series")
     outputs.write_table(fleet.routes, f"{root}/status")
     outputs.write_table(outputs.fleet_summary(written, fleet), f"{root}/fleet_summary")
@@ -334,7 +356,7 @@ def run_fleet(spark: SparkSession, folder: str, output_root: str | None = None)
 
 
 def fleet_weekly_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """site_id, week_end, n_outliers of the fleet run's flags, every week of each site's span."""
+    """site_id, week_end, n_flagged of the fleet run's flags, every week of each site's span."""
     from gustguard.plans import outputs
 
     models = _models(spark, folder)
@@ -342,7 +364,7 @@ def fleet_weekly_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """site_id, year, mode, n_rows, outliers_pct of every detected site in the fleet run."""
+    """site_id, year, mode, n_rows, flagged_pct of every detected site in the fleet run."""
     from gustguard.plans import outputs
 
     models = _models(spark, folder)
@@ -363,10 +385,9 @@ def ingest_fleet(spark: SparkSession, folder: str, output_root: str | None = Non
 
     fleet = _fleet(spark, folder)
     root = outputs.run_folder(spark, output_root, "fleet-ingest")
-    if root is not None:
-        outputs.write_site_series(fleet.production, f"{root}/production")
-        outputs.write_site_series(fleet.weather, f"{root}/weather")
-        outputs.write_table(fleet.quarantine, f"{root}/quarantine")
+    outputs.write_site_series(fleet.production, f"{root}/production")
+    outputs.write_site_series(fleet.weather, f"{root}/weather")
+    outputs.write_table(fleet.quarantine, f"{root}/quarantine")
     return outputs.ingest_status(fleet)
 
 
@@ -383,20 +404,16 @@ def export_flagged_series(spark: SparkSession, folder: str, output_root: str | N
         "output_path", *outputs.SERIES_COLUMNS
     )
     root = outputs.run_folder(spark, output_root, "flagged-export")
-    if root is None:
-        return flagged
     return outputs.write_site_series(flagged, f"{root}/flagged_series")
 
 
 # ---- streaming -----------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, output_root: str | None, name: str) -> str:
-    from gustguard.plans.outputs import run_folder
+    """A stream resumes in the folder that the caller names, so that one stays as it is."""
+    from gustguard.session import scratch_path
 
-    root = run_folder(spark, output_root, name)
-    if root is None:
-        raise RuntimeError("streaming jobs need spark.checkpoint.dir or an output_root")
-    return root
+    return scratch_path(spark, name) if output_root is None else output_root.rstrip("/")
 
 
 def _streamed_fleet(spark: SparkSession, folder: str, output_root: str | None, name: str) -> Fleet:

@@ -149,6 +149,11 @@ def draw_samples(
     return numbered.join(drawn, ["group_key", "number"]).select("group_key", "tree", *row_key, *feature_cols)
 
 
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal groups over all shuffle partitions: small rows that need much work must not be coalesced into few tasks."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def fit_forest(
     features: DataFrame, group: str, row_key: list[str], feature_cols: list[str],
     trees: int, max_samples: int, seed: int,
@@ -156,7 +161,7 @@ def fit_forest(
     """Fit one forest per group; returns the stored node table (NODE_SCHEMA, group_key = group value)."""
     samples = draw_samples(features, group, row_key, feature_cols, trees, max_samples, seed)
     fitter = make_fitter(feature_cols, [*row_key, *feature_cols], seed)
-    return materialize(samples.groupBy("group_key", "tree").applyInPandas(fitter, NODE_SCHEMA), "forest")
+    return materialize(_spread(samples, "group_key", "tree").groupBy("group_key", "tree").applyInPandas(fitter, NODE_SCHEMA), "forest")
 
 
 def pack_forest(nodes: DataFrame) -> DataFrame:
@@ -227,8 +232,9 @@ def score_forest(
     copies = packed.join(counts, "group_key").withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))).drop("_chunks")
     scorer = make_scorer(feature_cols, row_key)
     return (
-        rows.groupBy("group_key", "_chunk")
-        .cogroup(copies.groupBy("group_key", "_chunk"))
+        _spread(rows, "group_key", "_chunk")
+        .groupBy("group_key", "_chunk")
+        .cogroup(_spread(copies, "group_key", "_chunk").groupBy("group_key", "_chunk"))
         .applyInPandas(lambda left, right: scorer(left.drop(columns=["_chunk"]), right), schema)
     )
 

@@ -19,8 +19,9 @@ from gustguard.session import materialize
 
 
 class SiteModels:
-    def __init__(self, fleet: Fleet):
+    def __init__(self, fleet: Fleet, power_routes: tuple[str, ...] = ("ISOLATED",)):
         self.fleet = fleet
+        self.power_routes = power_routes
         self.settings = fleet.settings
 
     @cached_property
@@ -51,9 +52,15 @@ class SiteModels:
         """site_id, hour_ts, score, is_anomaly for every complete hour of weather-aware sites."""
         return self._weather_labels
 
+    @property
+    def _power_only(self) -> DataFrame:
+        """Readings of the sites that the power-only detector covers."""
+        sites = self.fleet.routes.where(F.col("route").isin(*self.power_routes)).select("site_id")
+        return self.fleet.production.join(sites, "site_id", "left_semi")
+
     @cached_property
     def _time_of_day_features(self) -> DataFrame:
-        prod = self.fleet.production.join(self.fleet.routed("ISOLATED"), "site_id", "left_semi")
+        prod = self._power_only
         eligible = self.fleet.sample_gate.where(F.col("forest_ok")).select("site_id")
         return (
             prod.where(F.col("mw").isNotNull())
@@ -80,7 +87,7 @@ class SiteModels:
     @property
     def time_of_day_anomalies(self) -> DataFrame:
         """site_id, ts, score, is_anomaly for every reading of power-only sites."""
-        prod = self.fleet.production.join(self.fleet.routed("ISOLATED"), "site_id", "left_semi").select("site_id", "ts")
+        prod = self._power_only.select("site_id", "ts")
         if self.settings.isolated_method != "ISO_FOREST":
             return prod.select("site_id", "ts", F.lit(None).cast("double").alias("score"), F.lit(False).alias("is_anomaly"))
         labels = self._time_of_day_labels

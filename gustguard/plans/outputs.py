@@ -12,6 +12,8 @@ over many write tasks instead of one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,13 @@ SERIES_COLUMNS = ["site_id", "ts", "mw", "is_macro_outlier", "is_micro_outlier",
 
 
 def run_folder(spark: SparkSession, output_root: str | None, name: str) -> str:
-    """Where a run writes: the caller's folder, else a fresh one under the checkpoint folder."""
-    if output_root is not None:
-        return output_root.rstrip("/")
-    return scratch_path(spark, name)
+    """A fresh folder for one run, inside the caller's folder or else the checkpoint folder.
+
+    A rerun never meets the files of an earlier run, whole or stopped midway.
+    """
+    if output_root is None:
+        return scratch_path(spark, name)
+    return f"{output_root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def write_site_series(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -64,11 +69,11 @@ def fleet_flags(fleet: Fleet, models) -> DataFrame:
 
 
 def fleet_summary(flags: DataFrame, fleet: Fleet) -> DataFrame:
-    """site_id, year, mode, n_rows, outliers_pct of every detected site."""
+    """site_id, year, mode, n_rows, flagged_pct of every detected site."""
     rate = reports.outlier_rate(flags)
     return (
         rate.join(fleet.routes.select("site_id", "year", "mode"), "site_id")
-        .select("site_id", "year", "mode", "n_rows", "outliers_pct")
+        .select("site_id", "year", "mode", "n_rows", "flagged_pct")
     )
 
 

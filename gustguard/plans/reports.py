@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,10 +79,10 @@ def statistical_flag_breakdown(stats: DataFrame) -> DataFrame:
 
 
 def outlier_rate(flagged: DataFrame) -> DataFrame:
-    """site_id, n_rows, outliers_pct = 100 x share of final flags (null readings count)."""
+    """site_id, n_rows, flagged_pct = 100 x share of final flags (null readings count)."""
     return flagged.groupBy("site_id").agg(
         F.count("*").alias("n_rows"),
-        (F.avg(F.col("final_outlier").cast("double")) * 100).alias("outliers_pct"),
+        (F.avg(F.col("final_outlier").cast("double")) * 100).alias("flagged_pct"),
     )
 
 
@@ -89,22 +91,22 @@ def weekly_outlier_counts(flagged: DataFrame) -> DataFrame:
     counts = (
         flagged.withColumn("week_end", week_end(F.col("ts")))
         .groupBy("site_id", "week_end")
-        .agg(F.count_if("final_outlier").alias("n_outliers"))
+        .agg(F.count_if("final_outlier").alias("n_flagged"))
     )
     span = counts.groupBy("site_id").agg(F.min("week_end").alias("lo"), F.max("week_end").alias("hi"))
     weeks = span.select(
         "site_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_end")
     )
     return weeks.join(counts, ["site_id", "week_end"], "left").select(
-        "site_id", "week_end", F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers")
+        "site_id", "week_end", F.coalesce("n_flagged", F.lit(0)).cast("bigint").alias("n_flagged")
     )
 
 
 def worst_week(weekly: DataFrame) -> DataFrame:
     """The week with the most flags per site; the earliest wins ties."""
-    best = F.min(F.struct((-F.col("n_outliers")).alias("neg"), F.col("week_end")))
+    best = F.min(F.struct((-F.col("n_flagged")).alias("neg"), F.col("week_end")))
     return weekly.groupBy("site_id").agg(best.alias("b")).select(
-        "site_id", F.col("b.week_end").alias("week_end"), (-F.col("b.neg")).alias("n_outliers")
+        "site_id", F.col("b.week_end").alias("week_end"), (-F.col("b.neg")).alias("n_flagged")
     )
 
 
@@ -157,3 +159,22 @@ def site_weather_coverage(fleet: Fleet) -> DataFrame:
             F.coalesce("complete_hours", zero).alias("complete_hours"),
         )
     )
+
+
+def flag_rates(flags: dict[str, DataFrame], routes: DataFrame) -> DataFrame:
+    """Readings and flags of each detector mode by site, and pooled by route with a null site_id."""
+    counts = [
+        df.groupBy("site_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_macro_outlier").alias("n_macro"),
+            F.count_if("is_micro_outlier").alias("n_micro"),
+        )
+        .withColumn("mode", F.lit(mode))
+        for mode, df in flags.items()
+    ]
+    by_site = reduce(DataFrame.unionByName, counts).join(routes, "site_id")
+    sums = [F.sum(c).alias(c) for c in ("n_rows", "n_macro", "n_micro")]
+    return by_site.groupingSets([["route", "site_id", "mode"], ["route", "mode"]], "route", "site_id", "mode").agg(*sums).withColumn(
+        "flagged_pct", 100 * (F.col("n_macro") + F.col("n_micro")) / F.col("n_rows")
+    )

@@ -35,7 +35,9 @@ def parsed_records(sites: DataFrame, records: DataFrame, settings: Settings) ->
         "body",
     )
     expected = F.concat(F.col("site_dir"), F.lit("/" + settings.metadata_name))
-    rec = F.from_json(F.col("body"), "map<string,string>")
+    # As an array's only element, so that text after the object spoils it.
+    objects = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>", {"mode": "PERMISSIVE"})
+    rec = F.when(F.size(objects) == 1, F.get(objects, 0))
     joined = sites.join(
         bodies, (F.col("_site") == F.col("site_id")) & (F.col("_record_path") == expected), "left"
     ).withColumn("rec", rec)
