@@ -1,8 +1,8 @@
 """Fleet jobs: one function per result table, each taking (spark, folder).
 
 ``folder`` holds the raw Parquet tables (folder_listing, csv_lines,
-park_info_json, nwp_snapshots). Each job returns a lazy DataFrame with the
-columns documented in its docstring.
+park_info_json, nwp_snapshots). Each job returns a DataFrame with the columns
+that its docstring names; tables that several plans share are written first.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gustguard.plans import detect, reports
 from gustguard.plans.fleet import Fleet
+from gustguard.session import materialize
 from gustguard.settings import DEFAULT, Settings
 from gustguard.sources import forecast
 
@@ -312,25 +313,44 @@ def detect_isolated(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def site_flag_rates_by_mode(spark: SparkSession, folder: str) -> DataFrame:
-    """route, site_id, mode, n_rows, n_macro, n_micro, flagged_pct: all detectors on the same readings.
-
-    The power-only detectors run on every routed site, the weather-aware one
-    where its route allows. Rows with a null site_id pool a route's readings.
-    """
+def _flags_by_mode(fleet: Fleet) -> dict[str, DataFrame]:
+    """The power-only detectors on every routed site, the weather-aware one where its route allows."""
     from gustguard.plans.models import SiteModels
 
-    fleet = _fleet(spark, folder)
     models = SiteModels(fleet, power_routes=("HYBRID", "ISOLATED"))
-    routes = fleet.routes.where(F.col("route").isin("HYBRID", "ISOLATED")).select("site_id", "route")
-    prod = fleet.production.join(routes, "site_id", "left_semi")
+    prod = fleet.production.join(fleet.routes.where(F.col("route").isin("HYBRID", "ISOLATED")), "site_id", "left_semi")
     hybrid = fleet.production.join(fleet.routed("HYBRID"), "site_id", "left_semi")
-    flags = {
+    return {
         "ISOLATED_ISO_FOREST": detect.detect_isolated(prod, fleet.capacity, models.time_of_day_anomalies, fleet.settings),
         "ISOLATED_STATISTICAL": detect.detect_statistical(prod, fleet.capacity, fleet.settings),
         "HYBRID": detect.detect_hybrid(hybrid, models.hybrid_hourly_frame, fleet.settings),
     }
-    return reports.flag_rates(flags, routes)
+
+
+def site_flag_rates_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """route, site_id, mode, n_rows, n_macro, n_micro, flagged_pct: all detectors on the same readings.
+
+    Rows with a null site_id pool a route's readings.
+    """
+    fleet = _fleet(spark, folder)
+    return reports.flag_rates(_flags_by_mode(fleet), fleet.routes.select("site_id", "route"))
+
+
+def detector_fault_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, mode, fault, n_planted, n_found, recall: the share of known faults that each detector finds.
+
+    Faults are written into every series; routes, capacities and weather stay
+    as the untouched series gives them.
+    """
+    from gustguard.plans import recall
+
+    fleet = _fleet(spark, folder)
+    detected = fleet.production.join(fleet.routes.where(F.col("route").isin("HYBRID", "ISOLATED")), "site_id", "left_semi")
+    planted = materialize(recall.plant_faults(detected, fleet.capacity), "planted-faults")
+    altered = _fleet(spark, folder)
+    altered.production = planted.select("site_id", "ts", "mw")
+    altered.metadata, altered.weather, altered.routes = fleet.metadata, fleet.weather, fleet.routes
+    return recall.fault_recall(planted, _flags_by_mode(altered))
 
 
 # ---- whole-fleet runs and their outputs --------------------------------------------
@@ -392,7 +412,11 @@ def ingest_fleet(spark: SparkSession, folder: str, output_root: str | None = Non
 
 
 def export_flagged_series(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """output_path, site_id, ts, mw and the three statistical flags, as written per site."""
+    """output_path, site_id, ts, mw and the three statistical flags, as written per site.
+
+    The written table also has ``input_cells``: the name and text of every
+    column of the reading's line in the production file.
+    """
     from gustguard.plans import outputs
 
     fleet = _fleet(spark, folder)
@@ -400,11 +424,69 @@ def export_flagged_series(spark: SparkSession, folder: str, output_root: str | N
     name = F.element_at(F.split("production_path", "/"), -1)
     out_path = F.concat("site_dir", F.lit("/"), F.regexp_replace(name, r"\.csv$", ""), F.lit(s.output_suffix))
     paths = fleet.production_choice.select("site_id", out_path.alias("output_path"))
-    flagged = reports.statistical(fleet).select(*outputs.SERIES_COLUMNS).join(F.broadcast(paths), "site_id").select(
-        "output_path", *outputs.SERIES_COLUMNS
+    flagged = reports.statistical(fleet).select(*outputs.SERIES_COLUMNS).join(paths, "site_id")
+    flagged = flagged.join(outputs.input_cells(fleet), ["site_id", "ts"], "left").select(
+        "output_path", *outputs.SERIES_COLUMNS, "input_cells"
     )
     root = outputs.run_folder(spark, output_root, "flagged-export")
-    return outputs.write_site_series(flagged, f"{root}/flagged_series")
+    return outputs.write_site_series(flagged, f"{root}/flagged_series").drop("input_cells")
+
+
+def refresh_fleet(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """site_id, output_path, state, input_modified, output_modified, n_rows, n_flagged.
+
+    Detectors run only for sites whose output is missing or older than its
+    inputs, and only their series are written; the others' counts are null.
+    """
+    from gustguard.plans import outputs, refresh
+    from gustguard.plans.models import SiteModels
+
+    fleet = _fleet(spark, folder)
+    states = materialize(refresh.output_states(fleet), "output-states")
+    due = refresh.only_due(fleet, states)
+    root = outputs.run_folder(spark, output_root, "fleet-refresh")
+    written = outputs.write_site_series(outputs.fleet_flags(due, SiteModels(due)), f"{root}/flagged_series")
+    counts = written.groupBy("site_id").agg(F.count("*").alias("n_rows"), F.count_if("final_outlier").alias("n_flagged"))
+    return states.join(counts, "site_id", "left")
+
+
+# ---- energy and weather checks ---------------------------------------------------------
+
+def _clean_hours(spark: SparkSession, folder: str) -> tuple[Fleet, DataFrame]:
+    from gustguard.plans import energy, outputs
+
+    models = _models(spark, folder)
+    flags = outputs.fleet_flags(models.fleet, models)
+    return models.fleet, materialize(energy.clean_hourly_production(flags, models.fleet.weather), "clean-hours")
+
+
+def clean_hourly_production(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, hour_ts, n_rows, n_clean, mw, ws, wd: hourly power without flagged readings."""
+    return _clean_hours(spark, folder)[1].select("site_id", "hour_ts", "n_rows", "n_clean", "mw", "ws", "wd")
+
+
+def site_power_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, ws_bin, hours, mw_mean, mw_std: typical output at each wind speed."""
+    from gustguard.plans import energy
+
+    return energy.site_power_curves(_clean_hours(spark, folder)[1])
+
+
+def repaired_monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly energy per site, with bad and missing hours filled from the site's power curve."""
+    from gustguard.plans import energy
+
+    fleet, clean = _clean_hours(spark, folder)
+    return energy.repaired_monthly_energy(clean, fleet.weather, energy.site_power_curves(clean))
+
+
+def stored_weather_check(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, n_stored, n_pairs, ws_bias, ws_rmse, wd_diff of located sites with stored weather."""
+    from gustguard.plans import energy
+
+    fleet = _fleet(spark, folder)
+    located = fleet.metadata.where("lat is not null and lon is not null").select("site_id")
+    return energy.stored_weather_check(fleet.stored_weather.join(located, "site_id", "left_semi"), fleet.forecast_at_stored)
 
 
 # ---- streaming -----------------------------------------------------------------------

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustguard.functions.means import exact_mean
 from gustguard.functions.timeparts import floor_hour
 from gustguard.plans import weather as W
 from gustguard.session import materialize
@@ -123,6 +124,12 @@ class Fleet:
     def derived_weather(self) -> DataFrame:
         return W.build_site_weather(self.sites_needing_weather, self.valid_snapshots)
 
+    @cached_property
+    def forecast_at_stored(self) -> DataFrame:
+        """What ``derived_weather`` would hold for located sites that have stored weather."""
+        located = self.metadata.where("lat is not null and lon is not null").select("site_id", "lat", "lon")
+        return W.build_site_weather(located.join(self.weather_files, "site_id", "left_semi"), self.valid_snapshots)
+
     @cached_property
     def weather(self) -> DataFrame:
         """site_id, ts, ws, wd, source: the weather each site's detectors use."""
@@ -159,13 +166,7 @@ class Fleet:
             self.production.withColumn("hour_ts", floor_hour(F.col("ts")))
             .groupBy("site_id", "hour_ts")
             .agg(
-                # Summed as decimals: exact, so the mean does not depend on row
-                # order. An hour holding a value beyond the decimal range (far
-                # outside any real reading) falls back to the double mean.
-                F.when(
-                    F.count_if(F.col("mw").isNotNull() & F.col("mw").try_cast("decimal(38,18)").isNull()) == 0,
-                    F.avg(F.col("mw").try_cast("decimal(38,18)")).cast("double"),
-                ).otherwise(F.avg("mw")).alias("mw"),
+                exact_mean(F.col("mw")).alias("mw"),
                 F.count("*").alias("n_rows"),
                 F.count("mw").alias("n_values"),
             )

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustguard.functions.text import csv_cells
 from gustguard.plans import detect, reports
 from gustguard.plans.fleet import Fleet
 from gustguard.session import materialize, scratch_path
@@ -53,6 +54,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def input_cells(fleet: Fleet) -> DataFrame:
+    """``site_id, ts, input_cells``: names and texts of all columns of the line behind each reading."""
+    lines = fleet.table("csv_lines")
+    files = fleet.production_choice.select("site_id", F.col("production_path").alias("path"))
+    headers = lines.where("line_no = 0").select("path", csv_cells(F.col("line")).alias("names"))
+    data = lines.where("line_no > 0").join(files.join(headers, "path"), "path")
+    pairs = F.arrays_zip(F.col("names").alias("name"), csv_cells(F.col("line")).alias("value"))
+    cells = data.select("site_id", "line_no", pairs.cast("array<struct<name:string,value:string>>").alias("input_cells"))
+    return fleet.production.select("site_id", "ts", "line_no").join(cells, ["site_id", "line_no"]).drop("line_no")
+
+
 def fleet_flags(fleet: Fleet, models) -> DataFrame:
     """Flags of every detected site: the weather-aware detector for HYBRID, power-only for ISOLATED."""
     s = fleet.settings

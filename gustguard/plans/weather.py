@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustguard.operators.nearest import nearest_points
-from gustguard.sources.forecast import flat_wind_fields, grid_layouts, point_values, wind_at, with_layout
+from gustguard.sources.forecast import flat_wind_fields, grid_layouts, wind_at, with_layout
 
 
 def nearest_grid_point(sites: DataFrame, valid: DataFrame) -> DataFrame:
@@ -28,17 +28,6 @@ def winning_snapshots(valid: DataFrame) -> DataFrame:
     return valid.join(F.broadcast(winners), ["ts", "source_file"], "left_semi")
 
 
-def site_snapshots(sites: DataFrame, valid: DataFrame) -> DataFrame:
-    """(site_id, ts, source_file, point_idx, grid_lat, grid_lon, fields) per site and winning snapshot.
-
-    The nearest-point table has one row per site and layout, so it is
-    broadcast to the snapshots instead of shuffling the grids.
-    """
-    nearest = nearest_grid_point(sites, valid).select("site_id", "layout_id", "point_idx", "grid_lat", "grid_lon")
-    snaps = with_layout(winning_snapshots(valid)).select("source_file", "ts", "layout_id", "fields")
-    return snaps.join(F.broadcast(nearest), "layout_id")
-
-
 def build_site_weather(sites: DataFrame, valid: DataFrame) -> DataFrame:
     """Weather per (site_id, ts) from the nearest point of the winning snapshot.
 
@@ -79,20 +68,19 @@ def derived_weather_variables(sites: DataFrame, valid: DataFrame) -> DataFrame:
         F.transform_values("fields", lambda _, grid: F.flatten(grid)).alias("_flat_fields"),
     )
     joined = snaps.join(F.broadcast(_site_targets(sites, valid)), "layout_id")
-    per_site = joined.select("ts", "_flat_fields", "_has_ws", "_has_wd", "_ws", "_wd", "_u", "_v",
-                             F.explode("targets").alias("t"))
-    pos = F.col("t.point_idx")
-    ws, wd = wind_at(pos)
-    entries = F.concat(
-        F.transform(F.map_entries("_flat_fields"), lambda e: F.struct(
-            e["key"].alias("variable"), F.get(e["value"], pos).alias("value"))),
-        F.filter(F.array(
-            F.when(~F.col("_has_ws"), F.struct(F.lit("WS").alias("variable"), ws.alias("value"))),
-            F.when(~F.col("_has_wd"), F.struct(F.lit("WD").alias("variable"), wd.alias("value"))),
-        ), lambda x: x.isNotNull()),
-    )
-    return per_site.select(F.col("t.site_id").alias("site_id"), "ts", F.explode(entries).alias("e")).select(
-        "site_id", "ts", "e.variable", "e.value"
+
+    def at_site(target: Column) -> Column:
+        pos = target["point_idx"]
+        named = lambda name, value: F.struct(name.alias("variable"), value.alias("value"))
+        ws, wd = wind_at(pos)
+        stored = F.transform(F.map_entries("_flat_fields"), lambda field: named(field["key"], F.get(field["value"], pos)))
+        derived = F.array(F.when(~F.col("_has_ws"), named(F.lit("WS"), ws)), F.when(~F.col("_has_wd"), named(F.lit("WD"), wd)))
+        return F.struct(target["site_id"].alias("site_id"), F.concat(stored, F.array_compact(derived)).alias("values"))
+
+    return (
+        joined.select("ts", F.explode(F.transform("targets", at_site)).alias("site"))
+        .select("site.site_id", "ts", F.explode("site.values").alias("value"))
+        .select("site_id", "ts", "value.variable", "value.value")
     )
 
 

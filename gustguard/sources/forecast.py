@@ -59,14 +59,6 @@ def forecast_snapshot_rejects(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("source_file", "time_key", "reason")
 
 
-def point_values(valid: DataFrame, pos: Column) -> list[Column]:
-    """ws and wd at a flattened position: stored fields first, else derived from u, v."""
-    u, v = F.get(_flat("Uwind"), pos), F.get(_flat("Vwind"), pos)
-    ws = F.when(_has("WS"), F.get(_flat("WS"), pos)).otherwise(wind_speed(u, v))
-    wd = F.when(_has("WD"), F.get(_flat("WD"), pos)).otherwise(wind_direction(u, v))
-    return [ws.alias("ws"), wd.alias("wd")]
-
-
 def flat_wind_fields() -> list[Column]:
     """The wind grids of a snapshot flattened once, with flags for stored WS and WD."""
     return [
@@ -84,16 +76,21 @@ def wind_at(pos: Column) -> list[Column]:
 
 
 def flatten_forecast_grid(valid: DataFrame) -> DataFrame:
-    """One row per grid point of every usable snapshot."""
-    exploded = valid.select("source_file", "ts", "fields", F.posexplode(_flat("lat")).alias("point_idx", "grid_lat"))
-    pos = F.col("point_idx")
-    return exploded.select(
+    """One row per grid point of every usable snapshot; each grid is flattened once."""
+    flat = valid.select("source_file", "ts", _flat("lat").alias("_lat"), _flat("long").alias("_lon"), *flat_wind_fields())
+    # A missing field counts as an empty grid, as one null array would void all points.
+    fields = [F.coalesce(name, F.array().cast("array<double>")).alias(name) for name in ("_lat", "_lon", "_ws", "_wd", "_u", "_v")]
+    points = flat.select("source_file", "ts", "_has_ws", "_has_wd", *fields).select(
+        "source_file", "ts", "_has_ws", "_has_wd", F.posexplode(F.arrays_zip("_lat", "_lon", "_ws", "_wd", "_u", "_v")).alias("point_idx", "at")
+    )
+    return points.select(
         "source_file",
         "ts",
-        pos.cast("int").alias("point_idx"),
-        "grid_lat",
-        F.get(_flat("long"), pos).alias("grid_lon"),
-        *point_values(exploded, pos),
+        "point_idx",
+        F.col("at._lat").alias("grid_lat"),
+        F.col("at._lon").alias("grid_lon"),
+        F.when(F.col("_has_ws"), F.col("at._ws")).otherwise(wind_speed(F.col("at._u"), F.col("at._v"))).alias("ws"),
+        F.when(F.col("_has_wd"), F.col("at._wd")).otherwise(wind_direction(F.col("at._u"), F.col("at._v"))).alias("wd"),
     )
 
 
