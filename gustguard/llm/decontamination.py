@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustguard.llm.words import fold, mix, row_blocks, text_bytes, word_hashes, word_starts
+from gustguard.llm.words import fold, row_blocks, text_bytes, word_hashes, word_starts
 
 RADIUS = 3
 SHINGLE = 5
@@ -18,7 +18,6 @@ SIMILARITY = 0.8
 # Benchmark text that one index may hold; a larger benchmark is searched in several passes.
 INDEX_BYTES = 16 << 20
 _BLOCK_BYTES = 4 << 20
-_SMALLEST = 4
 
 
 def _vote_sums(hashes: np.ndarray, step: int) -> np.ndarray:

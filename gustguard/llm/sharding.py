@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NUMBERING_BUCKETS = 4096
+# One task sorts a bucket's rows, so a bucket holds a small part of even a very large corpus.
+NUMBERING_BUCKETS = 1 << 16
 _ROUNDS = 4
 
 
