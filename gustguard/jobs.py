@@ -359,8 +359,8 @@ def run_fleet(spark: SparkSession, folder: str, output_root: str | None = None)
     """site_id, ts, mw, mode and the three flags of every detected site.
 
     Routes each site, runs its detector, and writes under ``output_root`` (or
-    a fresh folder under the checkpoint folder): ``flagged_series`` partitioned
-    by site, ``status`` with every site's route, and ``fleet_summary``. Returns
+    a fresh folder under the checkpoint folder): the tables of ``ingest_fleet``,
+    ``flagged_series`` partitioned by site, ``status`` with every site's route, and ``fleet_summary``. Returns
     the written series.
     """
     from gustguard.plans import outputs
@@ -369,6 +369,7 @@ def run_fleet(spark: SparkSession, folder: str, output_root: str | None = None)
     fleet = models.fleet
     flags = outputs.fleet_flags(fleet, models)
     root = outputs.run_folder(spark, output_root, "fleet-run")
+    outputs.write_ingested(fleet, root)
     written = outputs.write_site_series(flags, f"{root}/flagged_series")
     outputs.write_table(fleet.routes, f"{root}/status")
     outputs.write_table(outputs.fleet_summary(written, fleet), f"{root}/fleet_summary")
@@ -405,9 +406,7 @@ def ingest_fleet(spark: SparkSession, folder: str, output_root: str | None = Non
 
     fleet = _fleet(spark, folder)
     root = outputs.run_folder(spark, output_root, "fleet-ingest")
-    outputs.write_site_series(fleet.production, f"{root}/production")
-    outputs.write_site_series(fleet.weather, f"{root}/weather")
-    outputs.write_table(fleet.quarantine, f"{root}/quarantine")
+    outputs.write_ingested(fleet, root)
     return outputs.ingest_status(fleet)
 
 

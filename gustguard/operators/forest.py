@@ -86,7 +86,9 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, limit: int) -> list[tupl
         if usable.size == 0:
             continue
         f = int(usable[rng.integers(usable.size)])
-        split = float(rng.uniform(lo[f], hi[f]))
+        # Weighed ends, as the difference of two very large readings could overflow.
+        share = rng.random()
+        split = float(lo[f] * (1 - share) + hi[f] * share)
         go_left = sub[:, f] < split
         nodes[node][2], nodes[node][3] = f, split
         stack.append((rows[~go_left], depth + 1, node, 1))

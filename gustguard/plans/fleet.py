@@ -1,8 +1,8 @@
 """The fleet context: raw inputs and the typed tables every job builds on.
 
 ``Fleet`` reads the four raw tables of one data folder and exposes each
-derived table as a lazy DataFrame. Nothing runs until a job acts on a result,
-so Catalyst sees each job as one plan and prunes what it does not need.
+derived table when a job first asks for it. Tables that several plans share are
+written then; the others stay lazy, so Catalyst prunes what a job does not need.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class Fleet:
 
     @cached_property
     def layouts(self) -> DataFrame:
-        return production.production_layouts(self.production_choice, self.table("csv_lines"))
+        return materialize(production.production_layouts(self.production_choice, self.table("csv_lines")), "layouts")
 
     @cached_property
     def power_sites(self) -> DataFrame:
@@ -226,10 +226,10 @@ class Fleet:
         )
 
     def routed(self, route: str) -> DataFrame:
-        """Sites of one route, marked for broadcast: one row per site, bounded by the fleet."""
-        return F.broadcast(self.routes.where(F.col("route") == route).select("site_id"))
+        """Sites of one route."""
+        return self.routes.where(F.col("route") == route).select("site_id")
 
     @cached_property
     def capacity(self) -> DataFrame:
-        """site_id, capacity_mw, marked for broadcast: one row per site, bounded by the fleet."""
-        return F.broadcast(self.metadata.select("site_id", "capacity_mw"))
+        """site_id, capacity_mw."""
+        return self.metadata.select("site_id", "capacity_mw")

@@ -54,6 +54,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_ingested(fleet: Fleet, root: str) -> None:
+    """Normalised production, site weather and rejected lines."""
+    write_site_series(fleet.production, f"{root}/production")
+    write_site_series(fleet.weather, f"{root}/weather")
+    write_table(fleet.quarantine, f"{root}/quarantine")
+
+
 def input_cells(fleet: Fleet) -> DataFrame:
     """``site_id, ts, input_cells``: names and texts of all columns of the line behind each reading."""
     lines = fleet.table("csv_lines")
@@ -75,7 +82,7 @@ def fleet_flags(fleet: Fleet, models) -> DataFrame:
     isolated = detect.detect_isolated(isolated_prod, fleet.capacity, models.time_of_day_anomalies, s).select(
         *SERIES_COLUMNS
     )
-    return materialize(hybrid.unionByName(isolated).join(F.broadcast(routes.select("site_id", "mode")), "site_id").select(
+    return materialize(hybrid.unionByName(isolated).join(routes.select("site_id", "mode"), "site_id").select(
         "site_id", "ts", "mw", "mode", "is_macro_outlier", "is_micro_outlier", "final_outlier"
     ))
 
@@ -134,11 +141,11 @@ def ingest_status(fleet: Fleet) -> DataFrame:
 def fleet_worst_weeks(flags: DataFrame) -> DataFrame:
     """Each detected site's worst week and the flagged readings of its slice."""
     weekly = reports.weekly_outlier_counts(flags)
-    worst = reports.worst_week(weekly)
+    worst = materialize(reports.worst_week(weekly), "worst-weeks")
     end = F.col("week_end")
     return (
         flags.where(F.col("final_outlier"))
-        .join(F.broadcast(worst.select("site_id", "week_end")), "site_id")
+        .join(worst.select("site_id", "week_end"), "site_id")
         .where(F.col("ts").between(end - F.expr("INTERVAL 7 DAYS"), end))
         .select(
             "site_id", "week_end", "ts", "mw",

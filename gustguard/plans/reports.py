@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gustguard.functions.timeparts import week_end
 from gustguard.plans import detect
 from gustguard.plans.fleet import Fleet
+from gustguard.session import materialize
 from gustguard.settings import Settings
 
 
@@ -47,7 +48,7 @@ def frozen_sensor_runs(stats: DataFrame) -> DataFrame:
     Run starts and ends are found by looking up the neighbouring positions, so
     only the (few) runs themselves are ranked per site.
     """
-    frozen = stats.where(F.col("is_frozen")).select("site_id", "seq", "ts", "mw")
+    frozen = materialize(stats.where(F.col("is_frozen")).select("site_id", "seq", "ts", "mw"), "frozen")
     prev = frozen.select("site_id", (F.col("seq") + 1).alias("seq"))
     nxt = frozen.select("site_id", (F.col("seq") - 1).alias("seq"))
     starts = frozen.join(prev, ["site_id", "seq"], "left_anti")
@@ -117,14 +118,15 @@ def worst_week_slice(flagged: DataFrame, settings: Settings, worst: DataFrame |
     label; ``aligned_worst_week`` shifts it to cover the counted week itself.
     """
     if worst is None:
-        worst = worst_week(weekly_outlier_counts(flagged))
+        flagged = materialize(flagged, "flags")
+        worst = materialize(worst_week(weekly_outlier_counts(flagged)), "worst-weeks")
     end = F.col("week_end")
     if settings.aligned_worst_week:
         lo, hi = end - F.expr("INTERVAL 6 DAYS"), end + F.expr("INTERVAL 1 DAYS")
         cond = (F.col("ts") >= lo) & (F.col("ts") < hi)
     else:
         cond = F.col("ts").between(end - F.expr("INTERVAL 7 DAYS"), end)
-    return flagged.join(F.broadcast(worst.select("site_id", "week_end")), "site_id").where(cond)
+    return flagged.join(worst.select("site_id", "week_end"), "site_id").where(cond)
 
 
 def output_labels(fleet: Fleet) -> DataFrame:

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustguard.operators.nearest import nearest_points
+from gustguard.session import materialize
 from gustguard.sources.forecast import flat_wind_fields, grid_layouts, wind_at, with_layout
 
+# A snapshot meets its layout's sites in lists of about this length.
+SITES_PER_LIST = 1_000
+
 
 def nearest_grid_point(sites: DataFrame, valid: DataFrame) -> DataFrame:
     """Each site's nearest point on every layout, with the layout's period."""
@@ -31,13 +35,12 @@ def winning_snapshots(valid: DataFrame) -> DataFrame:
 def build_site_weather(sites: DataFrame, valid: DataFrame) -> DataFrame:
     """Weather per (site_id, ts) from the nearest point of the winning snapshot.
 
-    Each winning snapshot's grids are flattened once; the sites of its layout
-    (one small list per layout, as long as the fleet's sites needing weather)
-    are broadcast, and every site's point is picked from the flattened arrays
-    in one pass. No grid is copied per site and no grid is shuffled.
+    Each winning snapshot's grids are flattened once for each list of its
+    layout's sites, and every site's point is picked from the flattened arrays
+    in one pass, so no grid is copied per site.
     """
     snaps = with_layout(winning_snapshots(valid)).select("source_file", "ts", "layout_id", *flat_wind_fields())
-    joined = snaps.join(F.broadcast(_site_targets(sites, valid)), "layout_id")
+    joined = snaps.join(_site_targets(sites, valid), "layout_id")
     picked = F.transform("targets", lambda t: F.struct(
         t["site_id"].alias("site_id"), t["point_idx"].alias("point_idx"),
         t["grid_lat"].alias("grid_lat"), t["grid_lon"].alias("grid_lon"),
@@ -49,10 +52,16 @@ def build_site_weather(sites: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def _site_targets(sites: DataFrame, valid: DataFrame) -> DataFrame:
-    """(layout_id, targets): each layout's sites with their nearest point; one short list per layout."""
-    nearest = nearest_grid_point(sites, valid)
-    return nearest.groupBy("layout_id").agg(
-        F.collect_list(F.struct("site_id", "point_idx", "grid_lat", "grid_lon")).alias("targets")
+    """(layout_id, targets): each layout's sites with their nearest point, in lists of bounded length.
+
+    The points are stored first, so Spark knows their size and broadcasts the lists while they are small.
+    """
+    nearest = materialize(nearest_grid_point(sites, valid), "grid-points")
+    part = F.pmod(F.xxhash64("site_id"), F.lit(1 + nearest.count() // SITES_PER_LIST))
+    return (
+        nearest.groupBy("layout_id", part.alias("part"))
+        .agg(F.collect_list(F.struct("site_id", "point_idx", "grid_lat", "grid_lon")).alias("targets"))
+        .drop("part")
     )
 
 
@@ -67,7 +76,7 @@ def derived_weather_variables(sites: DataFrame, valid: DataFrame) -> DataFrame:
         "ts", "layout_id", *flat_wind_fields(),
         F.transform_values("fields", lambda _, grid: F.flatten(grid)).alias("_flat_fields"),
     )
-    joined = snaps.join(F.broadcast(_site_targets(sites, valid)), "layout_id")
+    joined = snaps.join(_site_targets(sites, valid), "layout_id")
 
     def at_site(target: Column) -> Column:
         pos = target["point_idx"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustguard.functions.text import cell_at, csv_cells, parse_decimal, parse_local_time
+from gustguard.session import materialize
 from gustguard.sources.production import keep_first_line
 
 
@@ -25,8 +26,9 @@ def read_stored_weather(weather_files: DataFrame, lines: DataFrame) -> DataFrame
     layout = weather_files.join(headers, "weather_path", "left").select(
         "site_id", F.col("weather_path").alias("path"), index_of("WS").alias("ws_index"), index_of("WD").alias("wd_index")
     )
-    # One row per site: broadcast it so the lines stream through the join.
-    data = lines.where(F.col("line_no") >= 1).join(F.broadcast(layout), "path")
+    # Stored, so that Spark knows its size and moves it rather than the lines while it is small.
+    layout = materialize(layout, "weather-layouts")
+    data = lines.where(F.col("line_no") >= 1).join(layout, "path")
     cells = F.col("cells")
     parsed = (
         data.select("site_id", "line_no", csv_cells(F.col("line")).alias("cells"), "ws_index", "wd_index")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gustguard.plans import weather as W
 from gustguard.plans.fleet import Fleet
+from gustguard.session import materialize
 from gustguard.settings import DEFAULT, Settings
 from gustguard.sources import forecast
 from gustguard.streaming.landing import table_stream
@@ -29,7 +30,8 @@ def land_site_weather(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     static = Fleet(spark, folder, settings)
-    sites = static.sites_needing_weather
+    # Worked out once, not in every batch.
+    sites = materialize(static.sites_needing_weather, "sites-needing-weather")
     stream = table_stream(spark, folder, "nwp_snapshots", max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -37,12 +39,8 @@ def land_site_weather(
         rows = W.build_site_weather(sites, valid).select(*WEATHER_COLUMNS)
         rows.write.mode("append").parquet(f"{root}/weather/batch={batch_id}")
 
-    query = (
-        stream.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{root}/checkpoint-weather")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/checkpoint-weather")
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
     if available_now:
         query.awaitTermination()
     return query

@@ -48,8 +48,9 @@ def test_forest_is_deterministic_and_flags_the_share(spark):
     rng = np.random.default_rng(1)
     normal = [("s", int(i), float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 1, (2000, 2)))]
     far = [("s", 10_000 + i, 8.0 + i, -8.0) for i in range(20)]
-    # An infinite reading of one site takes no part in its fit and leaves the other site alone.
-    broken = [("t", int(i), float(x), float("inf") if i == 3 else 0.5) for i, x in enumerate(rng.normal(0, 1, 300))]
+    # An infinite reading of one site takes no part in its fit; very large ones do. Neither touches the other site.
+    wild = {3: float("inf"), 4: 1.7e308, 5: -1.7e308}
+    broken = [("t", int(i), float(x), wild.get(i, 0.5)) for i, x in enumerate(rng.normal(0, 1, 200))]
     df = spark.createDataFrame(normal + far + broken, "site string, i long, x double, y double")
     columns = dict(group="site", row_key=["i"], feature_cols=["x", "y"])
 
