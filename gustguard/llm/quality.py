@@ -107,14 +107,25 @@ def _shares(counts: str, bins: int) -> list[Column]:
     return [F.when(total > 0, F.col(counts)[i] / total).otherwise(0.0) for i in range(bins)]
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 def language_references(features: DataFrame) -> DataFrame:
-    """The mean histograms of each language's texts above the length guards; null is one language."""
-    classes, common = CLASS_BINS, len(COMMON_WORDS) + 1
-    long = features.where(_guarded())
-    return long.groupBy("lang").agg(
-        F.array(*[F.avg(x) for x in _shares("classes", classes)]).alias("class_reference"),
-        F.array(*[F.avg(x) for x in _shares("common", common)]).alias("word_reference"),
-    ).withColumnRenamed("lang", "reference_lang")
+    """The mean histograms of each language's distinct texts; null is one language.
+
+    Only texts above the length guards that pass the base rules count, and
+    copies of a text count once, so that no copied text becomes the norm.
+    """
+    bins = {f"class_{i}": x for i, x in enumerate(_shares("classes", CLASS_BINS))}
+    bins |= {f"word_{i}": x for i, x in enumerate(_shares("common", len(COMMON_WORDS) + 1))}
+    good = features.where(_guarded() & ~_base_failed()).select("lang", "digest", *[x.alias(name) for name, x in bins.items()])
+    # Copies have equal shares; a maximum of numbers is a hash aggregate.
+    texts = good.groupBy("lang", "digest").agg(*[F.max(name).alias(name) for name in bins])
+    means = lambda kind: F.array(*[F.avg(name) for name in bins if name.startswith(kind)])
+    return texts.groupBy(F.col("lang").alias("reference_lang")).agg(
+        means("class").alias("class_reference"), means("word").alias("word_reference")
+    )
 
 
 def _guarded() -> Column:
@@ -146,13 +157,12 @@ def rate_quality(docs: DataFrame) -> DataFrame:
     apart = lambda counts, reference, bins: F.when(
         _guarded(), jensen_shannon(_shares(counts, bins), [F.col(reference)[i] for i in range(bins)])
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
     return (
         compared.withColumn("class_distance", apart("classes", "class_reference", classes))
         .withColumn("word_distance", apart("common", "word_reference", common))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & ~F.coalesce(far, F.lit(False)))
+        .withColumn("base_failed", _base_failed())
+        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
         .drop("classes", "common", "class_reference", "word_reference", "reference_lang", "lang")
     )
 

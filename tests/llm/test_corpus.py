@@ -170,6 +170,14 @@ def test_quality_counts_match_plain_python(docs, texts):
     assert got == Counter((row[0], *counts(row[1] or "")) for row in texts)
 
 
+def test_copied_junk_does_not_become_the_norm(spark):
+    # Made-up prose, and a made-up junk text that is copied to half of all rows.
+    rows = [(i, prose(i, 120), "en", None, None) for i in range(30)]
+    junk = [(100 + i, prose(99, 150).upper(), "en", None, None) for i in range(30)]
+    kept = {r.doc_id for r in quality.rate_quality(spark.createDataFrame(rows + junk, SCHEMA)).where("kept").collect()}
+    assert kept == set(range(30))
+
+
 def test_license_places_and_fuzzy_notice(spark):
     rows = ["MIT, License: see the Apache\nLicense", "Released under the MIT Licence", "smit license", None, "Licensed under the GNU General Public License"]
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(rows)], "doc_id long, text string")
