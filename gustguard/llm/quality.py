@@ -20,6 +20,10 @@ COMMON_WORDS = [
     "der", "die", "und", "den", "von", "mit",
     "el", "los", "del", "por", "para", "con",
 ]
+# The languages of the words above, six each, and the least share of a text's
+# words that has to be in one of them to tell the text's language.
+COMMON_LANGUAGES = ["en", "fr", "de", "es"]
+MIN_COMMON_SHARE = 0.04
 # Of the ASCII characters, all but white space and lower-case letters.
 MARKED = r"[!-`{-~]+"
 CLASS_BINS = 5
@@ -111,15 +115,26 @@ def _base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
+def _language_by_words() -> Column:
+    """The language with most of a text's common words; null if they are too few."""
+    each = len(COMMON_WORDS) // len(COMMON_LANGUAGES)
+    counts = [reduce(lambda x, y: x + y, [F.col("common")[k * each + i] for i in range(each)]) for k in range(len(COMMON_LANGUAGES))]
+    most = F.greatest(*counts)
+    first = F.coalesce(*[F.when(count == most, F.lit(lang)) for count, lang in zip(counts, COMMON_LANGUAGES)])
+    return F.when(most >= MIN_COMMON_SHARE * F.col("n_words"), first)
+
+
 def language_references(features: DataFrame) -> DataFrame:
-    """The mean histograms of each language's distinct texts; null is one language.
+    """The mean histograms of each language's distinct texts.
 
     Only texts above the length guards that pass the base rules count, and
-    copies of a text count once, so that no copied text becomes the norm.
+    copies of a text count once, so that no copied text becomes the norm. A
+    text without ``lang`` counts for the language of its common words, if any.
     """
     bins = {f"class_{i}": x for i, x in enumerate(_shares("classes", CLASS_BINS))}
     bins |= {f"word_{i}": x for i, x in enumerate(_shares("common", len(COMMON_WORDS) + 1))}
-    good = features.where(_guarded() & ~_base_failed()).select("lang", "digest", *[x.alias(name) for name, x in bins.items()])
+    known = features.withColumn("lang", F.coalesce("lang", _language_by_words())).where("lang is not null")
+    good = known.where(_guarded() & ~_base_failed()).select("lang", "digest", *[x.alias(name) for name, x in bins.items()])
     # Copies have equal shares; a maximum of numbers is a hash aggregate.
     texts = good.groupBy("lang", "digest").agg(*[F.max(name).alias(name) for name in bins])
     means = lambda kind: F.array(*[F.avg(name) for name in bins if name.startswith(kind)])
@@ -132,12 +147,13 @@ def _guarded() -> Column:
     return (F.col("word_chars") >= GUARD_CHARACTERS) & (F.col("n_words") >= GUARD_WORDS)
 
 
-def jensen_shannon(a: list[Column], b: list[Column]) -> Column:
+def jensen_shannon(a: Column, b: Column) -> Column:
     """Square root of the Jensen-Shannon divergence in bits: 0 for equal histograms, 1 for disjoint ones."""
     def part(x: Column, y: Column) -> Column:
         return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
 
-    return F.sqrt(F.greatest(reduce(lambda x, y: x + y, [part(x, y) + part(y, x) for x, y in zip(a, b)]) / 2, F.lit(0.0)))
+    parts = F.zip_with(a, b, lambda x, y: part(x, y) + part(y, x))
+    return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda x, y: x + y) / 2, F.lit(0.0)))
 
 
 def rate_quality(docs: DataFrame) -> DataFrame:
@@ -147,23 +163,37 @@ def rate_quality(docs: DataFrame) -> DataFrame:
     more than ``MAX_REPEATED_PERCENT`` % of them lie in repeated three-word windows.
     Of the rest, one is rejected if its character classes or common words lie
     too far from the mean of its language; texts below the length guards
-    aren't compared. Null and empty texts fail. Repeated rows are rated alike,
+    aren't compared. A text without ``lang`` is compared with the language that
+    it fits best. Null and empty texts fail. Repeated rows are rated alike,
     and an empty table gives an empty result.
     """
     features = materialize(text_features(docs), "quality-features")
-    references = language_references(features)
-    classes, common = CLASS_BINS, len(COMMON_WORDS) + 1
-    compared = features.join(references, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
-    apart = lambda counts, reference, bins: F.when(
-        _guarded(), jensen_shannon(_shares(counts, bins), [F.col(reference)[i] for i in range(bins)])
+    # One row with all languages, which are few.
+    references = language_references(features).agg(
+        F.collect_list(F.struct("reference_lang", "class_reference", "word_reference")).alias("references")
+    )
+    own = F.when(F.col("lang").isNull(), F.col("references")).otherwise(
+        F.filter("references", lambda reference: reference["reference_lang"] == F.col("lang"))
     )
+
+    def distances(reference: Column) -> Column:
+        by_class = jensen_shannon(F.col("class_shares"), reference["class_reference"])
+        by_word = jensen_shannon(F.col("word_shares"), reference["word_reference"])
+        return F.struct(by_class.alias("class_distance"), by_word.alias("word_distance"))
+
+    misfit = lambda x: F.greatest(x["class_distance"] / MAX_CLASS_DISTANCE, x["word_distance"] / MAX_WORD_DISTANCE)
+    ranked = F.transform(F.transform(own, distances), lambda x: F.struct(misfit(x).alias("misfit"), x.alias("distances")))
     far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
     return (
-        compared.withColumn("class_distance", apart("classes", "class_reference", classes))
-        .withColumn("word_distance", apart("common", "word_reference", common))
+        features.withColumn("class_shares", F.array(*_shares("classes", CLASS_BINS)))
+        .withColumn("word_shares", F.array(*_shares("common", len(COMMON_WORDS) + 1)))
+        .crossJoin(F.broadcast(references))
+        .withColumn("nearest", F.when(_guarded(), F.array_min(ranked)["distances"]))
+        .withColumn("class_distance", F.col("nearest.class_distance"))
+        .withColumn("word_distance", F.col("nearest.word_distance"))
         .withColumn("base_failed", _base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
-        .drop("classes", "common", "class_reference", "word_reference", "reference_lang", "lang")
+        .drop("classes", "common", "class_shares", "word_shares", "references", "nearest", "lang")
     )
 
 

@@ -178,6 +178,17 @@ def test_copied_junk_does_not_become_the_norm(spark):
     assert kept == set(range(30))
 
 
+@pytest.mark.parametrize("named", [True, False])
+def test_texts_without_language_fit_one_language(spark, named):
+    # Made-up texts: the common words of one language among made-up prose.
+    common = {lang: quality.COMMON_WORDS[6 * i : 6 * i + 6] for i, lang in enumerate(["en", "fr", "de", "es"])}
+    make = lambda lang, seed: " ".join(f"{a} {b}" for a, b in zip(prose(seed, 80).split(), random.Random(seed).choices(common[lang], k=80)))
+    rows = [(i, make(lang, i), lang if named and i % 5 else None, None, None) for i, lang in enumerate(["en", "en", "en", "fr", "de", "es"] * 10)]
+    junk = [(100, prose(99, 150).upper(), None, None, None)]
+    kept = {r.doc_id for r in quality.rate_quality(spark.createDataFrame(rows + junk, SCHEMA)).where("kept").collect()}
+    assert kept == set(range(60))
+
+
 def test_license_places_and_fuzzy_notice(spark):
     rows = ["MIT, License: see the Apache\nLicense", "Released under the MIT Licence", "smit license", None, "Licensed under the GNU General Public License"]
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(rows)], "doc_id long, text string")
