@@ -35,14 +35,6 @@ GUARD_CHARACTERS = 200
 GUARD_WORDS = 80
 
 
-def _shift_left(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits)
-
-
-def _shift_right(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", value, bits)
-
-
 def text_features(docs: DataFrame) -> DataFrame:
     """Counts of each document: ``doc_id, digest, lang`` and the numbers that the rules use.
 
@@ -67,25 +59,22 @@ def text_features(docs: DataFrame) -> DataFrame:
             F.array_join(F.regexp_extract_all("text", F.lit(MARKED), F.lit(0)), "").alias("marked"),
             lines.alias("lines"),
             F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"),
-            # The bits that a word's position needs.
-            F.length(F.bin(F.size(words).cast("long"))).alias("shift"),
         )
     )
-    # Each three-word window becomes one long: its hash above, its position in
-    # the low bits. After sorting, equal windows are neighbours.
+    # Each three-word window becomes its hash and its position. After sorting,
+    # equal windows are neighbours.
     windows = F.transform(
         F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0))),
-        lambda word, i: _shift_left(F.xxhash64(word, F.get(hashes, i + 1), F.get(hashes, i + 2)), F.col("shift")).bitwiseOR(i.cast("long")),
+        lambda word, i: F.struct(F.xxhash64(word, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("hash"), i.alias("place")),
     )
     common = [F.xxhash64(F.lit(word)) for word in COMMON_WORDS]
     sorted_windows = read.select(
         "*", F.sort_array(windows).alias("windows"), F.filter(hashes, lambda word: word.isin(*common)).alias("known")
     )
     keys = F.col("windows")
-    same = lambda x, y: F.coalesce(_shift_right(x.bitwiseXOR(y), F.col("shift")) == 0, F.lit(False))
+    same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
     twice = F.filter(keys, lambda key, i: same(key, F.get(keys, i + 1)) | same(key, F.get(keys, i - 1)))
-    place = lambda key: key.bitwiseAND(_shift_left(F.lit(1).cast("long"), F.col("shift")) - 1)
-    covered = F.array_distinct(F.flatten(F.transform(twice, lambda key: F.array(place(key), place(key) + 1, place(key) + 2))))
+    covered = F.array_distinct(F.flatten(F.transform(twice, lambda key: F.array(key["place"], key["place"] + 1, key["place"] + 2))))
     upper = F.length(F.regexp_replace("marked", "[^A-Z]+", ""))
     space = F.col("n_chars") - F.col("word_chars")
     lower = F.greatest(F.col("word_chars") - F.col("foreign") - F.length("marked"), F.lit(0))

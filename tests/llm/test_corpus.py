@@ -170,6 +170,13 @@ def test_quality_counts_match_plain_python(docs, texts):
     assert got == Counter((row[0], *counts(row[1] or "")) for row in texts)
 
 
+def test_long_text_has_no_false_repeats(spark):
+    # Made-up words: the hashes of both windows before the x's agree in their lower 44 bits.
+    text = "w3424540 p q w5404100 p q" + " x" * 600_000
+    rated = quality.rate_quality(spark.createDataFrame([(1, text, "en", None, None)], SCHEMA)).first()
+    assert (rated.n_words, rated.n_repeat_words) == (600_006, 600_000)
+
+
 def test_copied_junk_does_not_become_the_norm(spark):
     # Made-up prose, and a made-up junk text that is copied to half of all rows.
     rows = [(i, prose(i, 120), "en", None, None) for i in range(30)]
