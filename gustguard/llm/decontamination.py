@@ -1,4 +1,4 @@
-"""Find benchmark items inside documents by the SimHash of item-sized windows."""
+"""Find benchmark items inside documents by the SimHash of short windows."""
 
 from __future__ import annotations
 
@@ -15,6 +15,10 @@ from gustguard.llm.words import fold, row_blocks, text_bytes, word_hashes, word_
 RADIUS = 3
 SHINGLE = 5
 SIMILARITY = 0.8
+# Half a window has this many words at most. Changes that leave a long item
+# similar enough leave more than three halves in a row untouched, so that one
+# whole window stays equal wherever the changes are.
+MAX_STEP = 8
 # Benchmark text that one index may hold; a larger benchmark is searched in several passes.
 INDEX_BYTES = 16 << 20
 _BLOCK_BYTES = 4 << 20
@@ -44,7 +48,7 @@ class ItemIndex:
     """SimHash windows of benchmark items behind Hamming blocks.
 
     An item of n words belongs to the size class of half windows h, the power
-    of two with 4h <= n + 1 < 8h (at least one word). Any stretch that holds
+    of two with 4h <= n + 1 < 8h (1 to ``MAX_STEP`` words). Any stretch that holds
     the item holds a full window of 2h words that starts at a multiple of h,
     so documents need windows at these starts only, while items have one at
     every word. 64 bits are cut into radius + 1 blocks: fingerprints within
@@ -62,6 +66,7 @@ class ItemIndex:
             if not len(hashes):
                 continue
             step = max(1, 1 << ((len(hashes) + 1) // 4).bit_length() - 1) if len(hashes) > 2 else 1
+            step = min(step, MAX_STEP)
             width = min(2 * step, len(hashes))
             sums = np.lib.stride_tricks.sliding_window_view(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), width, 0)
             prints = _prints(sums.sum(2, dtype=np.int32), width)

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,23 @@ def test_benchmark_items_are_found_with_small_edits(spark, docs):
     assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("words, changes", [(63, 1), (127, 2), (300, 6)])
+def test_long_items_are_found_wherever_words_change(words, changes):
+    encode = lambda texts: decontamination.text_bytes(pa.array([text.encode() for text in texts]))
+    item = prose(70 + words, words).split()
+    index = decontamination.ItemIndex([1], pa.array([" ".join(item).encode()]))
+    missed = []
+    for offset, first in itertools.product(range(64), range(5, words // changes - 5, 3)):
+        edited = list(item)
+        for i in range(changes):
+            edited[first + i * (words // changes)] = f"changed{i}"
+        folded, at = decontamination.fold(*encode([" ".join([*prose(71, offset).split(), *edited, *prose(72, 64).split()])]))
+        starts = decontamination.word_starts(folded)
+        if not list(index.matches(decontamination.word_hashes(folded, starts), np.searchsorted(starts, at))):
+            missed.append((offset, first))
+    assert missed == []
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rows = [(i, prose(i, 20 + i % 50), None, ["a", "b", "c", None][i % 4 if i % 8 else 0], None) for i in range(1200)]
     docs = spark.createDataFrame(rows, SCHEMA)
