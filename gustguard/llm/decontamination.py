@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +140,20 @@ def _index_parts(benchmark: DataFrame) -> Iterator[tuple[list, pa.Array]]:
         yield table["item_id"].to_pylist(), table["text"].combine_chunks()
 
 
+def _join_parts(found: list[DataFrame]) -> DataFrame:
+    """One row for each document from the results of several benchmark parts.
+
+    Repeated documents have equal matches in a part, so that their number there
+    says how many rows to give back.
+    """
+    parts = reduce(DataFrame.union, [part.withColumn("part", F.lit(i)) for i, part in enumerate(found)])
+    once = parts.groupBy("doc_id", "digest", "part").agg(F.count("*").alias("rows"), F.first("matches").alias("matches"))
+    joined = once.groupBy("doc_id", "digest").agg(
+        F.max("rows").alias("rows"), F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
+    )
+    return joined.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).select("doc_id", "digest", "matches")
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, digest, matches`` for each document that holds a benchmark item.
 
@@ -154,7 +169,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     read = docs.select(
         "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"), F.col("text").cast("binary").alias("text")
     )
-    found = None
+    found = []
     for item_ids, texts in _index_parts(benchmark):
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(item_ids, texts))
 
@@ -177,9 +192,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 )))
                 yield pa.record_batch({"doc_id": kept["doc_id"], "digest": kept["digest"], "matches": matches})
 
-        part = read.mapInArrow(run, schema)
-        found = part if found is None else found.union(part)
-    return found if found is not None else docs.sparkSession.createDataFrame([], schema)
+        found.append(read.mapInArrow(run, schema))
+    if len(found) < 2:
+        return found[0] if found else docs.sparkSession.createDataFrame([], schema)
+    return _join_parts(found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -143,6 +143,16 @@ def test_long_items_are_found_wherever_words_change(words, changes):
     assert missed == []
 
 
+def test_benchmark_in_parts_gives_one_row_a_document(spark, monkeypatch):
+    items = [(i, prose(80 + i, 20)) for i in range(8)]
+    text = " ".join(item for _, item in items)
+    docs = spark.createDataFrame([(1, text, None, None, None)] * 2 + [(2, items[3][1], None, None, None), (None, text, None, None, None)], SCHEMA)
+    find = lambda: sorted(map(repr, decontamination.find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()))
+    whole = find()
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 300)
+    assert len(whole) == 4 and find() == whole
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rows = [(i, prose(i, 20 + i % 50), None, ["a", "b", "c", None][i % 4 if i % 8 else 0], None) for i in range(1200)]
     docs = spark.createDataFrame(rows, SCHEMA)
