@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,13 @@ PATTERNS = {
 }
 # A number that may be an identifier if its context says so.
 NUMBER = r"(?<![A-Za-z0-9.])[0-9](?:[ ().-]{0,2}[0-9]){5,18}+(?![A-Za-z0-9])"
+# What may be an email address if its context says so: hosts without a dot,
+# non-ASCII letters, and signs spelled out, as in "name [at] host dot org".
+_NAME, _DOT = r"[\p{L}\p{N}-]++", r"(?:\.|\s?[\[({]\s?(?:dot|\.)\s?[\])}]\s?|\sdot\s)"
+ADDRESS = (
+    r"(?i)(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++"
+    rf"(?:(?:@|\s?[\[({{]\s?(?:at|@)\s?[\])}}]\s?){_NAME}(?:{_DOT}{_NAME})*+|\s(?:at|@)\s{_NAME}(?:{_DOT}{_NAME})++)"
+)
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 CONTEXT = r"(\S{1,20}\s{0,2})$"
@@ -26,6 +36,7 @@ ROUNDS = 3
 MIN_INSTANCES = 5
 MIN_CONFIDENCE = 0.8
 
+_FITS = "getbit(form, kind) = 1"
 _PLACES = "array<struct<start:int,value:string,before:string>>"
 
 
@@ -51,6 +62,13 @@ def _valid(kind: str, value: Column) -> Column:
     return length.between(8, 15) if kind == "phone" else F.lit(True)
 
 
+def _number_form(value: Column) -> Column:
+    """The kinds that a number has the form of, as bits: four bytes, 12 to 19 digits or 6 to 15."""
+    length = F.length(_digits(value))
+    forms = {"ip": value.rlike(rf"^{_PART}(?:[ ().-]{{1,2}}{_PART}){{3}}$"), "card": length.between(12, 19), "phone": length.between(6, 15)}
+    return reduce(lambda x, y: x + y, [F.when(fits, 1 << KINDS.index(kind)).otherwise(0) for kind, fits in forms.items()])
+
+
 def _places(text: Column, pattern: str) -> Column:
     """Start in code points, value and the text before it of each match, from left to right.
 
@@ -72,7 +90,7 @@ def _places(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(matched, none, add, lambda state: state["out"])).otherwise(F.array().cast(_PLACES))
 
 
-def _spans(places: Column, kind: str | None) -> Column:
+def _spans(places: Column, kind: str | None, form: Callable[[Column], Column] = lambda value: F.lit(0)) -> Column:
     context = lambda place: F.regexp_replace(F.regexp_extract(F.lower(place["before"]), CONTEXT, 1), "[0-9]", "0")
     return F.transform(
         places,
@@ -82,6 +100,7 @@ def _spans(places: Column, kind: str | None) -> Column:
             (place["start"] + F.length(place["value"])).alias("end"),
             context(place).alias("context"),
             F.xxhash64(place["value"]).alias("instance"),
+            form(place["value"]).alias("form"),
         ),
     )
 
@@ -93,12 +112,13 @@ def _valid_spans(text: Column, kind: str) -> Column:
 def confident_contexts(found: DataFrame) -> DataFrame:
     """``context, kind`` of contexts that introduce one kind of identifier nearly always.
 
-    ``found`` has ``context, instance, kind`` with a null kind for numbers of
-    unknown nature. Contexts and instances form a graph. In each round a
+    ``found`` has ``context, instance, kind, form`` with a null kind for
+    candidates of unknown nature, whose ``form`` has a bit for each possible
+    kind. Contexts and instances form a graph. In each round a
     context's confidence in a kind is the mean belief in its distinct
     instances, and an unknown instance is believed as much as its best context.
     """
-    edges = materialize(found.where("context <> ''").groupBy("context", "instance").agg(F.min("kind").alias("known")), "contexts")
+    edges = materialize(found.where("context <> ''").groupBy("context", "instance").agg(F.min("kind").alias("known"), F.max("form").alias("form")), "contexts")
     seeds = edges.where("known is not null").select("instance", F.col("known").alias("kind"), F.lit(1.0).alias("belief")).distinct()
     sizes = edges.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_INSTANCES)
     beliefs = seeds
@@ -107,7 +127,7 @@ def confident_contexts(found: DataFrame) -> DataFrame:
         contexts = sums.join(sizes, "context").select("context", "kind", (F.col("belief") / F.col("n")).alias("confidence"))
         contexts = materialize(contexts.where(F.col("confidence") >= MIN_CONFIDENCE / 2), "confidence")
         if step < ROUNDS - 1:
-            unknown = edges.where("known is null").join(contexts, "context")
+            unknown = edges.where("known is null").join(contexts, "context").where(_FITS)
             beliefs = seeds.union(unknown.groupBy("instance", "kind").agg(F.max("confidence")))
     return contexts.where(F.col("confidence") >= MIN_CONFIDENCE).select("context", "kind")
 
@@ -117,26 +137,29 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
     ``base`` has the valid matches of ``PATTERNS``, ordered by kind as in
     ``KINDS`` (its index), then start. Their contexts are the seeds from which
-    ``confident_contexts`` learns; ``learned`` has numbers outside ``base``
-    that such a context introduces. Positions are code points, ends exclusive.
+    ``confident_contexts`` learns; ``learned`` has numbers and
+    addresses outside ``base`` that a context of a kind they can be introduces. Positions are code points, ends exclusive.
     Null and empty texts have none. Repeated rows get equal results.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*[_valid_spans(F.col("text"), kind) for kind in KINDS])
-    apart = lambda number: ~F.exists("base", lambda span: (span["start"] < number["end"]) & (number["start"] < span["end"]))
+    apart = lambda other: ~F.exists("base", lambda span: (span["start"] < other["end"]) & (other["start"] < span["end"]))
+    numbers = _spans(_places(F.col("text"), NUMBER), None, _number_form)
+    addresses = _spans(_places(F.col("text"), ADDRESS), None, lambda value: F.lit(1 << KINDS.index("email")))
     rows = (
         docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("digest"))
-        .select("doc_id", "digest", base.alias("base"), _spans(_places(F.col("text"), NUMBER), None).alias("numbers"))
-        .select("doc_id", "digest", "base", F.filter("numbers", apart).alias("numbers"))
+        .select("doc_id", "digest", base.alias("base"), F.concat(numbers, addresses).alias("others"))
+        .select("doc_id", "digest", "base", F.filter("others", apart).alias("others"))
     )
     rows = materialize(rows, "identifiers")
-    spans = rows.select("doc_id", "digest", F.explode(F.concat("base", "numbers")).alias("span")).select("doc_id", "digest", "span.*")
-    contexts = confident_contexts(spans.select("context", "instance", "kind"))
+    spans = rows.select("doc_id", "digest", F.explode(F.concat("base", "others")).alias("span")).select("doc_id", "digest", "span.*")
+    contexts = confident_contexts(spans.select("context", "instance", "kind", "form"))
     plain = lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
     learned = (
         spans.where("kind is null")
         .drop("kind")
         .join(contexts, "context")
+        .where(_FITS)
         .groupBy(F.col("doc_id").alias("learned_id"), F.col("digest").alias("learned_digest"))
         .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("learned"))
     )

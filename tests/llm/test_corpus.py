@@ -256,6 +256,17 @@ def test_identifiers_and_learned_contexts(spark):
     assert found[22].base == found[23].base == []
 
 
+def test_contexts_label_only_what_has_their_form(spark):
+    # Invented addresses and numbers, which only their contexts make identifiers.
+    known = [f"write e-mail: user{chr(97 + i)}@mail.example.org now" for i in range(20)] + [f"hotline +1 (256) 555-{1000 + i} now" for i in range(20)]
+    others = ["user@localhost", "name [at] example.com", "name at example dot com", "jo@bücher.example", "256 555 7777"]
+    rows = known + [f"e-mail: {other} now" for other in others] + ["hotline me@localhost now", "look at example.com"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.learned] for r in identifiers.find_identifiers(docs).collect()}
+    assert [found[40 + i] for i in range(4)] == [[(0, 8, 8 + len(other))] for other in others[:4]]
+    assert found[44] == found[45] == found[46] == []
+
+
 def test_archive_versions_round_trip(spark, tmp_path):
     def arc(version, pages):
         block = b"%d 0 test\nfields\n" % version
