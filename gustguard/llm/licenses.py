@@ -46,12 +46,15 @@ def _places(text: bytes, part: bytes) -> Iterator[int]:
 class Notice:
     """A notice cut into one more seed than it may hold errors: one seed at least is then exact."""
 
-    def __init__(self, words: str, label: str):
+    def __init__(self, words: str, label: str, errors: int | None = None):
         self.text, self.label = words.encode() + b" ", label
-        self.errors = len(words) // BYTES_PER_ERROR
+        self.errors = len(words) // BYTES_PER_ERROR if errors is None else errors
         cuts = [round(len(words) * i / (self.errors + 1)) for i in range(self.errors + 2)]
         self.seeds = [(low, self.text[low:high]) for low, high in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(rb"(?b)(?<![^ ])(?:%b){e<=%d}(?<= )" % (regex.escape(self.text), self.errors))
+        # A first word of up to three letters has to be exact: with one changed it is another word.
+        head = regex.match(rb"(?:[a-z]{1,3} )?", self.text)[0]
+        tail = regex.escape(self.text[len(head) :])
+        self.pattern = regex.compile(rb"(?b)(?<![^ ])%b(?:%b){e<=%d}(?<= )" % (head, tail, self.errors))
 
     def find(self, text: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Start, end and errors of each place in the rows that ``offsets`` bound."""
@@ -73,15 +76,20 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     Words are runs of digits, ASCII letters (A-Z lower-cased) and non-ASCII
     characters. ``phrases`` lists every place where a phrase's words stand one
     after the other, ``notices`` the places that match a notice with at most
-    one error for ``BYTES_PER_ERROR`` bytes. Neither crosses documents. Null
+    one error for ``BYTES_PER_ERROR`` bytes, and outside these the places that
+    match a phrase with one error. Neither crosses documents. Null
     and empty texts have no words; repeated rows are each reported.
     """
     exact = [(words.encode() + b" ", label) for words, label in phrases.items()]
     fuzzy = [Notice(words, label) for words, label in notices.items()]
+    close = [Notice(words, label, 1) for words, label in phrases.items()]
     kinds = [pa.field(n, pa.int64()) for n in ("first_word", "n_words")]
     phrase = pa.list_(pa.struct([pa.field("label", pa.string()), *kinds]))
     notice = pa.list_(pa.struct([pa.field("label", pa.string()), *kinds, ("errors", pa.int32()), ("similarity", pa.float64())]))
 
+    def inside(spot: dict, others: list[dict]) -> bool:
+        return any(x["first_word"] < spot["first_word"] + spot["n_words"] and spot["first_word"] < x["first_word"] + x["n_words"] for x in others)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
@@ -104,9 +112,11 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                     for low in _places(text, words):
                         if (low == 0 or text[low - 1] == 32) and (spot := place(low, low + len(words))):
                             found[0][spot[0]].append({"label": label} | spot[1])
-                for known in fuzzy:
+                for known in fuzzy + close:
                     for low, high, errors in known.find(text, at):
                         if spot := place(low, high):
+                            if known in close and (errors == 0 or inside(spot[1], found[1][spot[0]])):
+                                continue
                             alike = 1 - errors / len(known.text)
                             found[1][spot[0]].append({"label": known.label} | spot[1] | {"errors": errors, "similarity": alike})
             yield pa.record_batch(

@@ -234,6 +234,14 @@ def test_license_places_and_fuzzy_notice(spark):
     assert [(p.label, p.first_word) for p in found[4].phrases] == [("gpl", 4)]
 
 
+def test_license_phrases_with_one_error(spark):
+    rows = ["Apache Licence 2.0", "under MIT Licence", "General Public Licence", "the git license", "MIT License", "Apache Lizenzen", "is MIT licensed"]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.find_licenses(docs).collect()}
+    assert [[n.label for n in found[i].notices] for i in range(7)] == [["apache"], ["mit"], ["gpl"], [], [], [], ["mit"]]
+    assert [len(found[i].phrases) for i in range(7)] == [0, 0, 0, 0, 1, 0, 0]
+
+
 def test_languages_are_told_apart(spark):
     letters = {"xx": "aeioutnsr", "yy": "kzwyjxqgb"}
     make = lambda lang, seed: " ".join("".join(random.Random(f"{lang}{seed}{w}").choices(letters[lang], k=5)) for w in range(30))
