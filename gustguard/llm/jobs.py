@@ -6,15 +6,18 @@ them to one compact row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustguard.llm import archives, decontamination, identifiers, language, licenses, mixing, quality, sharding, simhash, substrings
+from gustguard.llm import archives, decontamination, identifiers, language, licenses, mixing, packing, periodic, quality, sharding, simhash, substrings, whitening
 from gustguard.session import scratch_path
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 MIX_SHARE = 1.5
 SHARDS = 40
+SEQUENCE_TOKENS = 2048
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -150,3 +153,51 @@ def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         listed(F.sort_array(F.concat("base", "learned"))).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's first eight whitened components, one row for each, with the fit's figures."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.grid_vector(F.col("embedding")).alias("x"))
+    done = whitening.whiten(vectors, components=8).select("*", F.posexplode("whitened").alias("place", "value"))
+    return done.select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get("explained", F.col("place")).alias("explained"),
+        "identity_error",
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The training sequence and offset of each document's tokens, in pieces of at most 2048.
+
+    ``tokenizer_file`` defaults to a file in the folder that TOKENIZER_DIR names.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(_table(spark, folder, "documents"), file, SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the most repetitive one, and digests of all runs and of what is left."""
+    found = periodic.collapse_runs(docs)
+    # The greatest struct: most periods, then the smallest start and period.
+    ranked = F.transform(
+        "runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("a"), (-r["period"]).alias("b"), r["length"].alias("length"))
+    )
+    best = F.array_max(ranked)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.a")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.b")).alias("period"),
+        F.floor(F.col("best.length") * 1000 / -F.col("best.b")).alias("exponent_milli"),
+        digest(listed).alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
