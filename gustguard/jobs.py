@@ -297,7 +297,8 @@ def detect_hybrid(spark: SparkSession, folder: str) -> DataFrame:
     """Weather-aware flags for every reading of the sites routed HYBRID."""
     models = _models(spark, folder)
     fleet = models.fleet
-    prod = fleet.production.join(fleet.routed("HYBRID"), "site_id", "left_semi")
+    sites = fleet.routed("HYBRID").join(models.weather_failures, "site_id", "left_anti")
+    prod = fleet.production.join(sites, "site_id", "left_semi")
     return detect.detect_hybrid(prod, models.hybrid_hourly_frame, fleet.settings).select(
         "site_id", "ts", "mw", *detect.FLAGS
     )
@@ -307,7 +308,8 @@ def detect_isolated(spark: SparkSession, folder: str) -> DataFrame:
     """Power-only flags for every reading of the sites routed ISOLATED."""
     models = _models(spark, folder)
     fleet = models.fleet
-    prod = fleet.production.join(fleet.routed("ISOLATED"), "site_id", "left_semi")
+    sites = fleet.routed("ISOLATED").join(models.time_of_day_failures, "site_id", "left_anti")
+    prod = fleet.production.join(sites, "site_id", "left_semi")
     return detect.detect_isolated(prod, fleet.capacity, models.time_of_day_anomalies, fleet.settings).select(
         "site_id", "ts", "mw", *detect.FLAGS
     )
@@ -359,21 +361,55 @@ def run_fleet(spark: SparkSession, folder: str, output_root: str | None = None)
     """site_id, ts, mw, mode and the three flags of every detected site.
 
     Routes each site, runs its detector, and writes under ``output_root`` (or
-    a fresh folder under the checkpoint folder): the tables of ``ingest_fleet``,
-    ``flagged_series`` partitioned by site, ``status`` with every site's route, and ``fleet_summary``. Returns
+    a fresh folder under the checkpoint folder): the flagged series, which
+    ``read_latest_series`` finds, and in a folder of this run the tables of
+    ``ingest_fleet``, ``status`` with every site's route, and ``fleet_summary``.
+    A site whose detector fails has no rows; ``status`` holds its error. Returns
     the written series.
     """
-    from gustguard.plans import outputs
+    from gustguard.plans import outputs, store
 
     models = _models(spark, folder)
     fleet = models.fleet
     flags = outputs.fleet_flags(fleet, models)
-    root = outputs.run_folder(spark, output_root, "fleet-run")
-    outputs.write_ingested(fleet, root)
-    written = outputs.write_site_series(flags, f"{root}/flagged_series")
-    outputs.write_table(fleet.routes, f"{root}/status")
-    outputs.write_table(outputs.fleet_summary(written, fleet), f"{root}/fleet_summary")
-    return written
+    failures = materialize(models.failures, "failures")
+    store_root = outputs.store_folder(spark, output_root)
+    run = outputs.run_folder(spark, store_root, "fleet-run")
+    outputs.write_ingested(fleet, run)
+    outputs.write_table(fleet.routes.join(failures, "site_id", "left"), f"{run}/status")
+    modes = fleet.routes.where("mode is not null").select("site_id", "mode")
+    written = store.finish_run(flags, modes, failures, store_root).join(modes, "site_id")
+    outputs.write_table(outputs.fleet_summary(written, fleet), f"{run}/fleet_summary")
+    return written.select("site_id", "ts", "mw", "mode", *detect.FLAGS)
+
+
+def read_latest_series(spark: SparkSession, output_root: str) -> DataFrame:
+    """Each site's series from the last run under ``output_root`` that finished it, with run_no and mode."""
+    from gustguard.plans import store
+
+    return store.latest_series(spark, output_root.rstrip("/"))
+
+
+def latest_flagged_series(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """site_id, ts, mw, run_no, mode and the three flags that a reader gets after two runs.
+
+    The first run flags all detected sites by statistics, the second the
+    weather-aware ones with their own detector.
+    """
+    from gustguard.plans import outputs, store
+
+    models = _models(spark, folder)
+    fleet = models.fleet
+    root = outputs.store_folder(spark, output_root)
+    detected = fleet.routes.where("mode is not null").select("site_id", F.lit("ISOLATED_STATISTICAL").alias("mode"))
+    quick = reports.statistical(fleet).join(detected, "site_id", "left_semi")
+    none = detected.limit(0).select("site_id", F.lit("").alias("error"))
+    store.finish_run(quick, detected, none, root)
+    sites = fleet.routed("HYBRID")
+    working = fleet.production.join(sites.join(models.weather_failures, "site_id", "left_anti"), "site_id", "left_semi")
+    flags = detect.detect_hybrid(working, models.hybrid_hourly_frame, fleet.settings)
+    store.finish_run(flags, sites.withColumn("mode", F.lit("HYBRID")), models.weather_failures, root)
+    return store.latest_series(spark, root)
 
 
 def fleet_weekly_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,16 +471,19 @@ def refresh_fleet(spark: SparkSession, folder: str, output_root: str | None = No
     """site_id, output_path, state, input_modified, output_modified, n_rows, n_flagged.
 
     Detectors run only for sites whose output is missing or older than its
-    inputs, and only their series are written; the others' counts are null.
+    inputs, and only their series are written; the others' counts are null, and
+    so are those of a site whose detector fails. ``read_latest_series`` then finds
+    the new series, and for all other sites those of earlier runs.
     """
-    from gustguard.plans import outputs, refresh
+    from gustguard.plans import outputs, refresh, store
     from gustguard.plans.models import SiteModels
 
     fleet = _fleet(spark, folder)
     states = materialize(refresh.output_states(fleet), "output-states")
     due = refresh.only_due(fleet, states)
-    root = outputs.run_folder(spark, output_root, "fleet-refresh")
-    written = outputs.write_site_series(outputs.fleet_flags(due, SiteModels(due)), f"{root}/flagged_series")
+    models = SiteModels(due)
+    modes = due.routes.where("mode is not null").select("site_id", "mode")
+    written = store.finish_run(outputs.fleet_flags(due, models), modes, models.failures, outputs.store_folder(spark, output_root))
     counts = written.groupBy("site_id").agg(F.count("*").alias("n_rows"), F.count_if("final_outlier").alias("n_flagged"))
     return states.join(counts, "site_id", "left")
 

@@ -20,6 +20,9 @@ Distribution:
   forest of a group is copied to each of its chunks and both are co-grouped,
   so a very large group is scored by many tasks.
 * **threshold** - the exact quantile comes from counts of distinct scores.
+
+An error while a group's tree is grown or its rows are scored becomes a row that
+names the group; ``failed_groups`` lists them and all other groups go on.
 """
 
 from __future__ import annotations
@@ -55,6 +58,7 @@ NODE_SCHEMA = T.StructType([
     T.StructField("right", T.IntegerType()),
     T.StructField("size", T.IntegerType()),
     T.StructField("sample_size", T.IntegerType()),
+    T.StructField("error", T.StringType()),
 ])
 
 
@@ -115,14 +119,28 @@ def make_drawer(trees: int, max_samples: int, seed: int):
     return draw
 
 
+def _failure(columns: list[str], key: str, error: Exception) -> pd.DataFrame:
+    """One row that is empty but for the group and what went wrong."""
+    known = {"group_key": key, "error": f"{type(error).__name__}: {error}"}
+    return pd.DataFrame([[known.get(c) for c in columns]], columns=columns, dtype=object)
+
+
 def make_fitter(feature_cols: list[str], order_cols: list[str], seed: int):
+    columns = [f.name for f in NODE_SCHEMA.fields]
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        key, tree = str(pdf["group_key"].iloc[0]), int(pdf["tree"].iloc[0])
+        key = str(pdf["group_key"].iloc[0])
+        try:
+            return grow(key, int(pdf["tree"].iloc[0]), pdf)
+        except Exception as error:
+            return _failure(columns, key, error)
+
+    def grow(key: str, tree: int, pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf.sort_values(order_cols, kind="mergesort")[feature_cols].to_numpy(dtype=np.float64)
         limit = int(math.ceil(math.log2(len(x)))) if len(x) > 1 else 0
         # The draw of the rows used the generator without this offset.
-        rows = [(key, tree, *node, len(x)) for node in _grow_tree(x, _random(seed + 1, key, tree), limit)]
-        return pd.DataFrame(rows, columns=[f.name for f in NODE_SCHEMA.fields])
+        rows = [(key, tree, *node, len(x), None) for node in _grow_tree(x, _random(seed + 1, key, tree), limit)]
+        return pd.DataFrame(rows, columns=columns)
 
     return fit
 
@@ -167,18 +185,28 @@ def fit_forest(
 
 
 def pack_forest(nodes: DataFrame) -> DataFrame:
-    """One row per group with the forest as an array ordered by (tree, node)."""
+    """One row per group with the forest as an array ordered by (tree, node); failed groups have none."""
     node = F.struct("tree", "node", "feature", "split", "left", "right", "depth", "size")
-    return nodes.groupBy("group_key").agg(
+    packed = nodes.groupBy("group_key").agg(
         F.sort_array(F.collect_list(node)).alias("nodes"),
         F.first("sample_size").alias("sample_size"),
+        F.count("error").alias("errors"),
     )
+    return packed.where("errors = 0").drop("errors")
 
 
 def make_scorer(feature_cols: list[str], key_cols: list[str], batch: int = 20_000):
+    columns = ["group_key", *key_cols, "score", "error"]
+
     def score(rows: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or forest.empty:
-            return pd.DataFrame({**{c: rows[c] for c in ["group_key", *key_cols]}, "score": np.nan})[["group_key", *key_cols, "score"]]
+            return rows.assign(score=np.nan, error=None)[columns]
+        try:
+            return walk(rows, forest).assign(error=None)[columns]
+        except Exception as error:
+            return _failure(columns, str(rows["group_key"].iloc[0]), error)
+
+    def walk(rows: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
         packed = forest["nodes"].iloc[0]
         psi = int(forest["sample_size"].iloc[0])
         nodes = pd.DataFrame(list(packed), columns=["tree", "node", "feature", "split", "left", "right", "depth", "size"])
@@ -222,7 +250,7 @@ def score_forest(
     features: DataFrame, packed: DataFrame, group: str, row_key: list[str], feature_cols: list[str],
     chunk_rows: int, schema: str,
 ) -> DataFrame:
-    """Score every row by its group's forest; ``schema`` describes group_key, row_key and score."""
+    """Score every row by its group's forest; ``schema`` describes group_key, row_key, score and error."""
     counts = features.groupBy(group).agg(F.count("*").alias("_n")).select(
         F.col(group).cast("string").alias("group_key"),
         F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int").alias("_chunks"),
@@ -257,16 +285,33 @@ def quantile_threshold(scored: DataFrame, q: float) -> DataFrame:
     return found.select("group_key", (F.col("lo") + (F.col("pos") - F.floor("pos")) * (F.col("hi") - F.col("lo"))).alias("threshold"))
 
 
-def label_anomalies(
+def store_scores(
     features: DataFrame, nodes: DataFrame, group: str, row_key: list[str], feature_cols: list[str],
-    contamination: float, chunk_rows: int, key_schema: str,
+    chunk_rows: int, key_schema: str,
 ) -> DataFrame:
-    """group, row_key, score and is_anomaly of each row, by the fitted ``nodes``."""
-    schema = f"group_key string, {key_schema}, score double"
-    # Stored, as both the threshold and the labels read the scores.
-    scored = materialize(score_forest(features, pack_forest(nodes), group, row_key, feature_cols, chunk_rows, schema), "scores")
-    threshold = quantile_threshold(scored, 1.0 - contamination)
-    return scored.join(threshold, "group_key", "left").select(
+    """``group_key``, row key, ``score`` and ``error`` of each row; written, as both thresholds and labels read them."""
+    schema = f"group_key string, {key_schema}, score double, error string"
+    return materialize(score_forest(features, pack_forest(nodes), group, row_key, feature_cols, chunk_rows, schema), "scores")
+
+
+def failed_groups(nodes: DataFrame, scored: DataFrame) -> DataFrame:
+    """``group_key, error``: one row for each group whose fit or scoring raised an error."""
+    errors = nodes.select("group_key", "error").union(scored.select("group_key", "error"))
+    return errors.where("error is not null").groupBy("group_key").agg(F.min("error").alias("error"))
+
+
+def label_scores(scored: DataFrame, thresholds: DataFrame, group: str, row_key: list[str]) -> DataFrame:
+    """group, row_key, score and is_anomaly: whether a row scores strictly above its group's threshold."""
+    return scored.where("error is null").join(thresholds, "group_key", "left").select(
         F.col("group_key").alias(group), *row_key, "score",
         F.coalesce(F.col("score") > F.col("threshold"), F.lit(False)).alias("is_anomaly"),
     )
+
+
+def label_anomalies(
+    features: DataFrame, nodes: DataFrame, group: str, row_key: list[str], feature_cols: list[str],
+    contamination: float, chunk_rows: int, key_schema: str,
+) -> DataFrame:
+    """group, row_key, score and is_anomaly of each row, by the fitted ``nodes``."""
+    scored = store_scores(features, nodes, group, row_key, feature_cols, chunk_rows, key_schema)
+    return label_scores(scored, quantile_threshold(scored, 1.0 - contamination), group, row_key)

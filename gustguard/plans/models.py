@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustguard.operators.forest import fit_forest, label_anomalies
+from gustguard.operators.forest import failed_groups, fit_forest, label_scores, quantile_threshold, store_scores
 from gustguard.plans import reports
 from gustguard.plans.fleet import Fleet
 from gustguard.session import materialize
@@ -40,13 +40,22 @@ class SiteModels:
         )
 
     @cached_property
-    def _weather_labels(self) -> DataFrame:
-        s = self.settings
-        return label_anomalies(
-            self._weather_features, self._weather_nodes, "site_id", ["hour_ts"], ["mw", "ws", "wd"],
-            s.contamination, s.score_chunk_rows, "hour_ts timestamp_ntz",
+    def _weather_scores(self) -> DataFrame:
+        chunk = self.settings.score_chunk_rows
+        return store_scores(
+            self._weather_features, self._weather_nodes, "site_id", ["hour_ts"], ["mw", "ws", "wd"], chunk, "hour_ts timestamp_ntz"
         )
 
+    @cached_property
+    def weather_failures(self) -> DataFrame:
+        """site_id, error of the weather-aware sites whose model failed."""
+        return failed_groups(self._weather_nodes, self._weather_scores).withColumnRenamed("group_key", "site_id")
+
+    @cached_property
+    def _weather_labels(self) -> DataFrame:
+        limits = quantile_threshold(self._weather_scores, 1.0 - self.settings.contamination)
+        return label_scores(self._weather_scores, limits, "site_id", ["hour_ts"])
+
     @property
     def weather_anomalies(self) -> DataFrame:
         """site_id, hour_ts, score, is_anomaly for every complete hour of weather-aware sites."""
@@ -77,13 +86,29 @@ class SiteModels:
         )
 
     @cached_property
-    def _time_of_day_labels(self) -> DataFrame:
-        s = self.settings
-        return label_anomalies(
-            self._time_of_day_features, self._time_of_day_nodes, "site_id", ["ts"], ["mw", "hour"],
-            s.contamination, s.score_chunk_rows, "ts timestamp_ntz",
+    def _time_of_day_scores(self) -> DataFrame:
+        chunk = self.settings.score_chunk_rows
+        return store_scores(
+            self._time_of_day_features, self._time_of_day_nodes, "site_id", ["ts"], ["mw", "hour"], chunk, "ts timestamp_ntz"
         )
 
+    @cached_property
+    def time_of_day_failures(self) -> DataFrame:
+        """site_id, error of the power-only sites whose model failed."""
+        if self.settings.isolated_method != "ISO_FOREST":
+            return self.fleet.routes.limit(0).select("site_id", F.lit("").alias("error"))
+        return failed_groups(self._time_of_day_nodes, self._time_of_day_scores).withColumnRenamed("group_key", "site_id")
+
+    @property
+    def failures(self) -> DataFrame:
+        """site_id, error of every site whose model failed; all other sites are flagged as usual."""
+        return self.weather_failures.union(self.time_of_day_failures)
+
+    @cached_property
+    def _time_of_day_labels(self) -> DataFrame:
+        limits = quantile_threshold(self._time_of_day_scores, 1.0 - self.settings.contamination)
+        return label_scores(self._time_of_day_scores, limits, "site_id", ["ts"])
+
     @property
     def time_of_day_anomalies(self) -> DataFrame:
         """site_id, ts, score, is_anomaly for every reading of power-only sites."""

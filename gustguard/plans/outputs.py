@@ -35,6 +35,11 @@ def run_folder(spark: SparkSession, output_root: str | None, name: str) -> str:
     return f"{output_root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_folder(spark: SparkSession, output_root: str | None) -> str:
+    """Where runs keep their series: the caller's folder, or else a fresh one."""
+    return scratch_path(spark, "fleet-store") if output_root is None else output_root.rstrip("/")
+
+
 def write_site_series(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` partitioned by site_id, time-ordered within each file; return the written rows."""
     spark = df.sparkSession
@@ -73,11 +78,16 @@ def input_cells(fleet: Fleet) -> DataFrame:
 
 
 def fleet_flags(fleet: Fleet, models) -> DataFrame:
-    """Flags of every detected site: the weather-aware detector for HYBRID, power-only for ISOLATED."""
+    """Flags of every detected site: the weather-aware detector for HYBRID, power-only for ISOLATED.
+
+    A site whose model failed has no rows; ``models.failures`` tells why.
+    """
     s = fleet.settings
     routes = fleet.routes.select("site_id", "route", "mode")
-    hybrid_prod = fleet.production.join(fleet.routed("HYBRID"), "site_id", "left_semi")
-    isolated_prod = fleet.production.join(fleet.routed("ISOLATED"), "site_id", "left_semi")
+    hybrid_sites = fleet.routed("HYBRID").join(models.weather_failures, "site_id", "left_anti")
+    isolated_sites = fleet.routed("ISOLATED").join(models.time_of_day_failures, "site_id", "left_anti")
+    hybrid_prod = fleet.production.join(hybrid_sites, "site_id", "left_semi")
+    isolated_prod = fleet.production.join(isolated_sites, "site_id", "left_semi")
     hybrid = detect.detect_hybrid(hybrid_prod, models.hybrid_hourly_frame, s).select(*SERIES_COLUMNS)
     isolated = detect.detect_isolated(isolated_prod, fleet.capacity, models.time_of_day_anomalies, s).select(
         *SERIES_COLUMNS

@@ -27,7 +27,8 @@ def test_fleet_run_laws(spark, data_root, scale, tmp_path):
     modes = {r["site_id"]: r["mode"] for r in detected.collect()}
     got = {r["site_id"]: r["mode"] for r in flags.select("site_id", "mode").distinct().collect()}
     assert got == {k: v for k, v in modes.items() if k in got}
-    (run,) = (tmp_path / "out").iterdir()
+    assert jobs.read_latest_series(spark, str(tmp_path / "out")).select(*flags.columns).exceptAll(flags).count() == 0
+    (run,) = (tmp_path / "out").glob("fleet-run-*")
     written = spark.read.parquet(str(run / "status"))
     assert written.count() == routes.count()
 
