@@ -488,6 +488,25 @@ def refresh_fleet(spark: SparkSession, folder: str, output_root: str | None = No
     return states.join(counts, "site_id", "left")
 
 
+def flag_new_readings(spark: SparkSession, folder: str, model_root: str | None = None, name: str = "last-week") -> DataFrame:
+    """site_id, ts, mw and the three flags of each detected site's newest week.
+
+    The site models are fitted on all earlier readings and stored as ``name``
+    under ``model_root`` (or a fresh folder); models already stored there are used
+    as they are.
+    """
+    from gustguard.plans import outputs, stored
+    from gustguard.session import path_exists
+
+    fleet = _fleet(spark, folder)
+    dated = materialize(stored.with_cuts(fleet.production), "dated-readings")
+    path = f"{outputs.store_folder(spark, model_root)}/{name}"
+    # The context is written last, so models whose fit was stopped are not taken for whole ones.
+    if not path_exists(spark, f"{path}/context/_SUCCESS"):
+        stored.store_models(stored.part_of(fleet, dated.where("ts < cut").drop("cut")), path)
+    return stored.flag_new(spark, stored.part_of(fleet, dated.where("ts >= cut").drop("cut")), path)
+
+
 # ---- energy and weather checks ---------------------------------------------------------
 
 def _clean_hours(spark: SparkSession, folder: str) -> tuple[Fleet, DataFrame]:
