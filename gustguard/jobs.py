@@ -555,33 +555,30 @@ def _stream_root(spark: SparkSession, output_root: str | None, name: str) -> str
     return scratch_path(spark, name) if output_root is None else output_root.rstrip("/")
 
 
-def _streamed_fleet(spark: SparkSession, folder: str, output_root: str | None, name: str) -> Fleet:
-    from gustguard.streaming import production as SP
+def _follow(spark: SparkSession, folder: str, output_root: str | None, *keep: str):
+    from gustguard.streaming.production import follow_production
 
-    root = _stream_root(spark, output_root, name)
-    lines = SP.land_production_lines(spark, folder, root)
-    return SP.streamed_fleet(spark, folder, lines)
+    return follow_production(spark, folder, _stream_root(spark, output_root, "stream-production"), keep)
 
 
 def stream_normalize_production(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """site_id, ts, mw, line_no maintained from production lines read as a stream."""
-    return _streamed_fleet(spark, folder, output_root, "stream-production").production
+    """site_id, ts, mw, line_no, each batch of lines changing only the months it has readings of."""
+    return _follow(spark, folder, output_root).latest("readings").select("site_id", "ts", "mw", "line_no")
 
 
 def stream_production_quarantine(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Streamed production lines whose time cannot be read."""
-    return _streamed_fleet(spark, folder, output_root, "stream-production").quarantine
+    """site_id, path, line_no, raw_time, reason: lines with unreadable times, added with each batch."""
+    return _follow(spark, folder, output_root).all_rows("quarantine").select("site_id", "path", "line_no", "raw_time", "reason")
 
 
 def stream_hourly_means(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """site_id, hour_ts, mw, n_rows, n_values maintained from streamed production lines."""
-    return _streamed_fleet(spark, folder, output_root, "stream-hourly").hourly
+    """site_id, hour_ts, mw, n_rows, n_values, revised for the months that a batch changes."""
+    return _follow(spark, folder, output_root, "hours").latest("hours").select("site_id", "hour_ts", "mw", "n_rows", "n_values")
 
 
 def stream_detect_statistical(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Statistical flags of every streamed reading, revised as late lines arrive."""
-    fleet = _streamed_fleet(spark, folder, output_root, "stream-detect")
-    return reports.statistical(fleet).select("site_id", "ts", "mw", *detect.FLAGS)
+    """Statistical flags of every reading, revised where a batch's readings change the rolling frames."""
+    return _follow(spark, folder, output_root, "flags").latest("flags").select("site_id", "ts", "mw", *detect.FLAGS)
 
 
 def stream_build_site_weather(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

@@ -21,6 +21,12 @@ from gustguard.sources import forecast, listing, metadata, production, weather_f
 from gustguard.sources.tables import read_table
 
 
+def hourly_means(readings: DataFrame) -> DataFrame:
+    """Mean power, rows and values of each site's hours."""
+    hours = readings.withColumn("hour_ts", floor_hour(F.col("ts"))).groupBy("site_id", "hour_ts")
+    return hours.agg(exact_mean(F.col("mw")).alias("mw"), F.count("*").alias("n_rows"), F.count("mw").alias("n_values"))
+
+
 class Fleet:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT, tables: dict | None = None):
         self.spark = spark
@@ -162,15 +168,7 @@ class Fleet:
     @cached_property
     def hourly(self) -> DataFrame:
         """Hourly mean power per site, bad readings included."""
-        return (
-            self.production.withColumn("hour_ts", floor_hour(F.col("ts")))
-            .groupBy("site_id", "hour_ts")
-            .agg(
-                exact_mean(F.col("mw")).alias("mw"),
-                F.count("*").alias("n_rows"),
-                F.count("mw").alias("n_values"),
-            )
-        )
+        return hourly_means(self.production)
 
     @cached_property
     def hourly_weather(self) -> DataFrame:

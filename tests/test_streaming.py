@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gustguard import jobs
-from gustguard.plans import reports
+from gustguard.plans import detect
+from gustguard.settings import DEFAULT
 from gustguard.streaming import production as SP
 from gustguard.streaming import weather as SW
 
@@ -45,23 +46,45 @@ def split_folder(data_root, tmp_path_factory):
 
 def test_streamed_production_tables_equal_batch(spark, split_folder, tmp_path):
     src, folder = split_folder
-    lines = SP.land_production_lines(spark, folder, str(tmp_path / "run"), max_files_per_trigger=1)
-    streamed = SP.streamed_fleet(spark, folder, lines)
-    _assert_same(streamed.production, jobs.normalize_production(spark, src))
-    _assert_same(streamed.hourly, jobs.hourly_means(spark, src))
-    flags = reports.statistical(streamed).select("site_id", "ts", "mw", "is_macro_outlier", "is_micro_outlier", "final_outlier")
-    _assert_same(flags, jobs.detect_statistical(spark, src))
+    root = str(tmp_path / "run")
+    tables = SP.follow_production(spark, folder, root, ("hours", "flags"), max_files_per_trigger=1)
+    _assert_same(tables.latest("readings").drop("month"), jobs.normalize_production(spark, src))
+    _assert_same(tables.latest("hours").drop("month"), jobs.hourly_means(spark, src))
+    _assert_same(tables.latest("flags").drop("month"), jobs.detect_statistical(spark, src))
+    _assert_same(tables.all_rows("quarantine").drop("month"), jobs.production_quarantine(spark, src))
+    # Started again, the stream finds nothing new.
+    commits = tables.commits().count()
+    again = SP.follow_production(spark, folder, root, ("hours", "flags"), max_files_per_trigger=1)
+    assert again.commits().count() == commits
 
 
-def test_streamed_production_resumes_without_doubling(spark, split_folder, tmp_path):
-    src, folder = split_folder
-    root = str(tmp_path / "run")
-    SP.land_production_lines(spark, folder, root, max_files_per_trigger=2)
-    lines = SP.land_production_lines(spark, folder, root, max_files_per_trigger=2)
-    raw = spark.read.parquet(f"{src}/csv_lines.parquet")
-    chosen = jobs.select_production_file(spark, src).select("production_path")
-    want = raw.join(chosen, raw.path == chosen.production_path, "left_semi")
-    assert lines.count() == want.count()
+def test_a_late_line_changes_only_the_months_its_frames_reach(spark, tmp_path):
+    """Readings are made up for the test: 100 an hour apart in each of twelve months."""
+    root, path = "/data/sites", "/data/sites/s/a.csv"
+    pq.write_table(pa.table({"path": [path], "modified": pa.array([0], pa.timestamp("us"))}), tmp_path / "folder_listing.parquet")
+    pq.write_table(pa.table({"path": pa.array([], pa.string()), "body": pa.array([], pa.string())}), tmp_path / "park_info_json.parquet")
+    times = [f"2023-{m:02}-{1 + i // 24:02} {i % 24:02}:00:00" for m in range(1, 13) for i in range(100)]
+    lines = [(path, 10 + i, f"{t},{5 + i % 7}") for i, t in enumerate(times)]
+    table = lambda rows: spark.createDataFrame(rows, "path string, line_no long, line string")
+    pq.write_table(pa.table({"path": [path], "line_no": [0], "line": ["TIME,MW"]}), tmp_path / "csv_lines.parquet")
+    feed = SP.ProductionFeed(spark, str(tmp_path), f"{tmp_path}/out", DEFAULT, ("hours", "flags"))
+    feed.apply(table(lines[:50]), 0)
+    assert feed.tables.latest("readings").count() == 0
+    feed.apply(table([*lines[50:], (path, 0, "TIME,MW")]), 1)
+    assert feed.tables.latest("readings").count() == 1200
+
+    late = [(path, 1, f"{times[510]},900"), (path, 9999, f"{times[730]},1"), (path, 2, "soon,1")]
+    for _ in range(2):  # A repeated batch changes nothing.
+        feed.apply(table(late), 2)
+    changed = {(r.name, r.month) for r in feed.tables.commits().where("batch = 2").collect()}
+    months = lambda name: sorted(month for table, month in changed if table == name)
+    assert months("readings") == months("hours") == ["2023-06", "2023-08"]
+    assert months("flags") == [f"2023-{m:02}" for m in range(5, 10)]
+    assert [r.raw_time for r in feed.tables.all_rows("quarantine").collect()] == ["soon"]
+    readings = feed.tables.latest("readings").drop("month").cache()
+    assert {r.ts.month: r.mw for r in readings.where("line_no in (1, 9999)").collect()} == {6: 900.0}
+    whole = detect.detect_statistical(readings, feed.capacity, DEFAULT)
+    _assert_same(feed.tables.latest("flags").drop("month"), whole)
 
 
 def test_streamed_weather_equals_batch(spark, split_folder, tmp_path):
