@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustguard.session import materialize
@@ -36,6 +36,9 @@ ROUNDS = 3
 MIN_INSTANCES = 5
 MIN_CONFIDENCE = 0.8
 
+# Matches that are placed together.
+BLOCK = 128
+
 _FITS = "getbit(form, kind) = 1"
 _PLACES = "array<struct<start:int,value:string,before:string>>"
 
@@ -69,25 +72,45 @@ def _number_form(value: Column) -> Column:
     return reduce(lambda x, y: x + y, [F.when(fits, 1 << KINDS.index(kind)).otherwise(0) for kind, fits in forms.items()])
 
 
+def _each(value: Column, work: Callable[[Column], Column]) -> Column:
+    """``work`` on a value that is computed once, even where ``work`` uses it in a loop."""
+    return F.get(F.transform(F.array(value), work), 0)
+
+
 def _places(text: Column, pattern: str) -> Column:
     """Start in code points, value and the text before it of each match, from left to right.
 
-    The pieces between matches give the positions.
+    The pieces between matches give the positions. An array is copied whenever it
+    grows, so the matches are placed in blocks of bounded length.
     """
     pieces = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")),
     )
+    size = lambda piece: F.length(piece["gap"]) + F.length(piece["value"])
 
     def add(state: Column, piece: Column) -> Column:
         start = state["next"] + F.length(piece["gap"])
         place = F.struct(start.alias("start"), piece["value"].alias("value"), F.right(piece["gap"], F.lit(24)).alias("before"))
-        return F.struct((start + F.length(piece["value"])).alias("next"), F.concat(state["out"], F.array(place)).alias("out"))
+        return F.struct((state["next"] + size(piece)).alias("next"), F.concat(state["out"], F.array(place)).alias("out"))
+
+    def place_block(block: Column, first: Column) -> Column:
+        return F.aggregate(block, F.struct(first.alias("next"), F.array().cast(_PLACES).alias("out")), add, lambda state: state["out"])
+
+    def place_all(matched: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(matched) - 1) / BLOCK).cast("int"))
+        return _each(F.transform(numbers, lambda i: F.slice(matched, i * BLOCK + 1, F.lit(BLOCK))), place_blocks)
+
+    def place_blocks(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, piece: total + size(piece)))
+        firsts = F.aggregate(sizes, F.array(F.lit(0)), lambda out, n: F.concat(out, F.array(F.element_at(out, -1) + n)))
+        # The last sum is where the text goes on after all matches.
+        placed = F.zip_with(blocks, F.slice(firsts, F.lit(1), F.size(blocks)), place_block)
+        return F.flatten(placed)
 
-    none = F.struct(F.lit(0).alias("next"), F.array().cast(_PLACES).alias("out"))
     matched = F.filter(pieces, lambda piece: piece["value"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matched, none, add, lambda state: state["out"])).otherwise(F.array().cast(_PLACES))
+    return F.when(text.rlike(pattern), _each(matched, place_all)).otherwise(F.array().cast(_PLACES))
 
 
 def _spans(places: Column, kind: str | None, form: Callable[[Column], Column] = lambda value: F.lit(0)) -> Column:
@@ -109,6 +132,17 @@ def _valid_spans(text: Column, kind: str) -> Column:
     return _spans(F.filter(_places(text, PATTERNS[kind]), lambda place: _valid(kind, place["value"])), kind)
 
 
+def _apart(found: DataFrame) -> DataFrame:
+    """The spans of known kind, and those of unknown kind that overlap none of them."""
+    spans, known = found.select("doc_id", "digest", "span.*"), F.col("kind").isNotNull()
+    text = Window.partitionBy("doc_id", "digest")
+    reached = F.max(F.when(known, F.col("end"))).over(text.orderBy("start"))
+    following = F.min(F.when(known, F.col("start"))).over(text.orderBy(F.desc("start")))
+    placed = spans.withColumn("reached", reached).withColumn("following", following)
+    overlaps = F.coalesce((F.col("reached") > F.col("start")) | (F.col("following") < F.col("end")), F.lit(False))
+    return placed.where(known | ~overlaps).drop("reached", "following")
+
+
 def confident_contexts(found: DataFrame) -> DataFrame:
     """``context, kind`` of contexts that introduce one kind of identifier nearly always.
 
@@ -143,16 +177,14 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*[_valid_spans(F.col("text"), kind) for kind in KINDS])
-    apart = lambda other: ~F.exists("base", lambda span: (span["start"] < other["end"]) & (other["start"] < span["end"]))
     numbers = _spans(_places(F.col("text"), NUMBER), None, _number_form)
     addresses = _spans(_places(F.col("text"), ADDRESS), None, lambda value: F.lit(1 << KINDS.index("email")))
     rows = (
         docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("digest"))
         .select("doc_id", "digest", base.alias("base"), F.concat(numbers, addresses).alias("others"))
-        .select("doc_id", "digest", "base", F.filter("others", apart).alias("others"))
     )
     rows = materialize(rows, "identifiers")
-    spans = rows.select("doc_id", "digest", F.explode(F.concat("base", "others")).alias("span")).select("doc_id", "digest", "span.*")
+    spans = materialize(_apart(rows.select("doc_id", "digest", F.explode(F.concat("base", "others")).alias("span"))), "spans")
     contexts = confident_contexts(spans.select("context", "instance", "kind", "form"))
     plain = lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
     learned = (
