@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,41 +23,51 @@ ARC_FIELDS = {
 RECORD_END = "\r\n\r\n"
 # Archives are read whole by one task each, so a file gets at most so many records.
 FILE_RECORDS = 20_000
+GZIP_MAGIC = b"\x1f\x8b"
+# Payloads that travel to Spark together.
+PART_BYTES = 16 << 20
 
 ARC_SCHEMA = "record_id string, url string, ip string, date string, mime string, http_headers binary, payload binary, digest string"
 WARC_SCHEMA = "record_type string, headers map<string, string>, http_headers binary, payload binary"
 
 
-def arc_records(data: bytes) -> Iterator[dict]:
+def open_archive(content: bytes) -> BinaryIO:
+    """An archive's records as one stream, whether it is plain, compressed whole, or has each record compressed alone."""
+    stream = io.BytesIO(content)
+    return gzip.open(stream) if content[:2] == GZIP_MAGIC else stream
+
+
+def _body(stream: BinaryIO, length: bytes | str, name: object) -> bytes:
+    body = stream.read(int(length))
+    if len(body) < int(length):
+        raise ValueError(f"the file ends inside the record {name!r}")
+    return body
+
+
+def arc_records(stream: BinaryIO) -> Iterator[dict]:
     """The records of one ARC file after its version block.
 
     A header line is cut at spaces from the right, as old crawlers left spaces
     in URLs. A record's body has exactly the declared length; a file that ends
     earlier, or a line that doesn't fit the version, raises ``ValueError``.
     """
-    at, fields = 0, None
-    while at < len(data):
-        if data[at : at + 1] == b"\n":
-            at += 1
+    fields = None
+    while line := stream.readline():
+        if line == b"\n":
             continue
-        end = data.find(b"\n", at)
-        line = data[at : end if end >= 0 else len(data)]
-        names = fields or ARC_FIELDS[b"1"]
-        values = line.rsplit(b" ", len(names) - 1)
+        at, known = stream.tell(), fields or ARC_FIELDS[b"1"]
+        values = line.rstrip(b"\n").rsplit(b" ", len(known) - 1)
         if not fields and line.startswith(b"filedesc:"):
             values = [line.split(b" ")[0], b"", b"", b"", line.split(b" ")[-1]]
-        if end < 0 or len(values) != len(names) or not values[-1].strip().isdigit():
+        if not line.endswith(b"\n") or len(values) != len(known) or not values[-1].strip().isdigit():
             raise ValueError(f"not an ARC header line: {line[:80]!r}")
-        at = end + 1 + int(values[-1])
-        if at > len(data):
-            raise ValueError(f"the file ends inside the record {line[:80]!r}")
-        body = data[end + 1 : at]
+        body = _body(stream, values[-1], line[:80])
         if fields is None:
             fields = ARC_FIELDS.get(body[:1])
             if fields is None:
                 raise ValueError(f"unknown ARC version {body[:20]!r}")
             continue
-        yield dict(zip(names, values)) | {"body": body, "at": end + 1}
+        yield dict(zip(known, values)) | {"body": body, "at": at}
 
 
 def _sha1(data: bytes) -> str:
@@ -68,7 +80,7 @@ def read_arc(files: DataFrame) -> DataFrame:
     The record id is a name-based UUID of the file, the place in it, the URL
     and the date, so a rerun gives the same one. The 14-digit date becomes ISO 8601. An HTTP
     capture's headers are parted from its payload, and the digest is the
-    payload's base32 SHA-1. A null content has no captures.
+    payload's base32 SHA-1. Files may be compressed. A null content has no captures.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +89,7 @@ def read_arc(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 rows = []
-                for record in arc_records(content.as_py() or b""):
+                for record in arc_records(open_archive(content.as_py() or b"")):
                     body, url, date = record["body"], record["url"].decode(errors="replace"), record["date"].decode()
                     split = body.find(b"\r\n\r\n") + 4 if body.startswith(b"HTTP/") else 0
                     digits = date.ljust(14, "0")
@@ -131,33 +143,46 @@ def write_warc(records: DataFrame, path: str) -> None:
     writer.text(path)
 
 
-def warc_records(data: bytes) -> Iterator[tuple[str, dict, bytes, bytes]]:
+def warc_records(stream: BinaryIO) -> Iterator[tuple[str, dict, bytes, bytes]]:
     """Type, named fields, HTTP headers and payload of each record, by declared lengths."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at) + 4
-        version, *lines = data[at : end - 4].decode().split("\r\n")
-        if not re.fullmatch(r"WARC/\d\.\d", version):
-            raise ValueError(f"not a WARC record: {version[:80]!r}")
-        fields = dict(line.split(": ", 1) for line in lines)
-        at = end + int(fields["Content-Length"])
-        body = data[end:at]
-        if data[at : at + 4] != b"\r\n\r\n":
+    while line := stream.readline():
+        if not re.fullmatch(rb"WARC/\d\.\d\r\n", line):
+            raise ValueError(f"not a WARC record: {line[:80]!r}")
+        fields = {}
+        while (line := stream.readline()) not in (b"\r\n", b""):
+            name, _, value = line.decode().partition(":")
+            fields[name] = value.strip()
+        body = _body(stream, fields["Content-Length"], fields.get("WARC-Record-ID"))
+        if stream.read(4) != b"\r\n\r\n":
             raise ValueError(f"a record's length is wrong: {fields.get('WARC-Record-ID')}")
-        at += 4
         split = body.find(b"\r\n\r\n") + 4 if body.startswith(b"HTTP/") else 0
         yield fields["WARC-Type"], fields, body[:split], body[split:]
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all gzip-compressed WARC files in a folder."""
+def _in_parts(records: Iterator[tuple[str, dict, bytes, bytes]]) -> Iterator[list]:
+    """The records in lists of bounded size, or one larger record."""
+    part, size = [], 0
+    for record in records:
+        part.append(record)
+        size += len(record[2]) + len(record[3])
+        if len(part) == 1000 or size > PART_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def read_warc(spark: SparkSession, path: str, names: str = "part-*") -> DataFrame:
+    """The records of all WARC files in a folder whose names match ``names``.
+
+    Only the file as stored and a few records are in memory at once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                rows = list(warc_records(zlib.decompress(content.as_py(), 31)))
-                for first in range(0, len(rows), 1000):
-                    kinds, fields, headers, payloads = zip(*rows[first : first + 1000])
+                for part in _in_parts(warc_records(open_archive(content.as_py()))):
+                    kinds, fields, headers, payloads = zip(*part)
                     yield pa.record_batch({
                         "record_type": pa.array(kinds),
                         "headers": pa.array([list(f.items()) for f in fields], pa.map_(pa.string(), pa.string())),
@@ -165,5 +190,5 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                         "payload": pa.array(payloads, pa.binary()),
                     })
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(path).select("content")
     return files.mapInArrow(run, WARC_SCHEMA)

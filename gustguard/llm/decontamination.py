@@ -199,7 +199,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all columns, that hold no benchmark item."""
-    found = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"))
-    digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    return docs.join(found, digest.eqNullSafe(F.col("found_digest")) & F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    """The documents, with all columns, that hold no benchmark item of at least ``SHINGLE`` words.
+
+    Shorter items, single words even, stand in many texts that owe the benchmark
+    nothing; ``find_benchmark_items`` still reports them.
+    """
+    leaked = find_benchmark_items(docs, benchmark).where(F.exists("matches", lambda m: m["n_words"] >= SHINGLE))
+    found = leaked.select(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"))
+    # In a struct, so that no column of the documents can have the same name as one of these.
+    packed = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
+    )
+    same = F.col("digest").eqNullSafe(F.col("found_digest")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
+    return packed.join(found, same, "left_anti").select("doc.*")

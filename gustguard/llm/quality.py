@@ -189,5 +189,9 @@ def rate_quality(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents, with all columns, that ``rate_quality`` keeps."""
     rated = rate_quality(docs).where("kept").select(F.col("doc_id").alias("good_id"), F.col("digest").alias("good_digest"))
-    digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    return docs.join(rated, digest.eqNullSafe(F.col("good_digest")) & F.col("doc_id").eqNullSafe(F.col("good_id")), "left_semi")
+    # In a struct, so that no column of the documents can have the same name as one of these.
+    packed = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
+    )
+    same = F.col("digest").eqNullSafe(F.col("good_digest")) & F.col("doc_id").eqNullSafe(F.col("good_id"))
+    return packed.join(rated, same, "left_semi").select("doc.*")

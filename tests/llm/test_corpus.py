@@ -294,7 +294,7 @@ def test_archive_versions_round_trip(spark, tmp_path):
     assert captures.count() == 5 and {n: r.record_type for n, r in got.items()} == {1: "revisit", 4: "revisit", 5: "response", 2: "response", 3: "response"}
     assert got[3].payload == pages[3][1] and got[1].headers["WARC-Refers-To"] == got[5].headers["WARC-Record-ID"]
     with pytest.raises(ValueError):
-        list(archives.arc_records(b"http://x.example 192.0.2.1 20080430204825 text/html 99\nshort"))
+        list(archives.arc_records(archives.open_archive(b"http://x.example 192.0.2.1 20080430204825 text/html 99\nshort")))
 
 
 def test_operators_accept_an_empty_table(spark, empty):
