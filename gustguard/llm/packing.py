@@ -8,9 +8,10 @@ and a join by length and number gives every document its place.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,9 @@ GROUPS = 40
 NUMBERING_BUCKETS = 256
 _BLOCK_BYTES = 1 << 22
 _PIVOTS = 4000
+# A worker starts over when it knows this many words; only time depends on it.
+KNOWN_WORDS = 1 << 19
+_ENCODED_AT_ONCE = 1 << 12
 
 # What some equal sequences hold, as lengths and how often each occurs, and how many sequences there are.
 Pattern = tuple[list[tuple[int, int]], int]
@@ -37,28 +41,79 @@ Pattern = tuple[list[tuple[int, int]], int]
 
 # ---- tokens --------------------------------------------------------------------------
 
-@lru_cache(1)
-def _load(tokenizer: str) -> Tokenizer:
-    return Tokenizer.from_str(tokenizer)
+# ASCII letters, digits and marks, as 1, 2 and 3. An apostrophe may belong to the letters
+# after it and a bar to a special token, so neither is parted from its neighbours.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = 3
+_KINDS[48:58] = 2
+_KINDS[65:91] = _KINDS[97:123] = 1
+_KINDS[[39, 124]] = 0
 
 
-def token_ids(texts: list[bytes], tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' ids, each text's followed by ``end_id``, and where each text starts and the last ends.
+def part_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with spaces between letters, digits and marks, and their new offsets.
 
-    Each distinct word is encoded once.
+    The tokenizer parts them there anyway, so the ids stay the same, but there are fewer distinct words.
     """
+    kinds = _KINDS[data]
+    left, right = kinds[:-1], kinds[1:]
+    cuts = np.flatnonzero((left > 0) & (right > 0) & ((left != right) | (left == 2))) + 1
+    return np.insert(data, cuts, 32), offsets + np.searchsorted(cuts, offsets)
+
+
+class WordIds:
+    """A tokenizer's ids of the words met so far, so that a word is encoded once and not at each place."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def _add(self, words: list[bytes], found: Iterable[list[int]]) -> None:
+        for word, ids in zip(words, found):
+            self.known[word] = len(self.known)
+            self.ids.extend(ids)
+            self.ends.append(len(self.ids))
+
+    def look_up(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of the words, encoding those that are new."""
+        words = [w if b"|" in w else w.lower() for w in words]
+        if len(self.known) + len(words) > KNOWN_WORDS:
+            self._forget()
+        new = list({w: None for w in words if w not in self.known})
+        # The tokenizer's other steps leave small ASCII letters as they are.
+        plain = [w for w in new if w.isalpha()]
+        tokenize = self.tokenizer.model.tokenize
+        self._add(plain, ([token.id for token in tokenize(w.decode())] for w in plain))
+        other = [w for w in new if not w.isalpha()]
+        for first in range(0, len(other), _ENCODED_AT_ONCE):
+            part = other[first : first + _ENCODED_AT_ONCE]
+            self._add(part, (e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)))
+        return np.array([self.known[w] for w in words], np.int64)
+
+
+@lru_cache(1)
+def _word_ids(tokenizer: str) -> WordIds:
+    return WordIds(Tokenizer.from_str(tokenizer))
+
+
+def token_ids(texts: list[bytes], known: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' ids, each text's followed by ``end_id``, and where each text starts and the last ends."""
     words = [text.split() for text in texts]
     listed = pa.array([w for of_text in words for w in of_text], pa.binary()).dictionary_encode()
-    known = tokenizer.encode_batch_fast([w.as_py().decode() for w in listed.dictionary], add_special_tokens=False)
-    parts = [np.array(k.ids, np.uint32) for k in known] + [np.array([end_id], np.uint32)]
-    sizes = np.array([len(p) for p in parts])
+    number = known.look_up(listed.dictionary.to_pylist())
     ends = np.cumsum([len(of_text) for of_text in words])
-    codes = np.insert(listed.indices.to_numpy().astype(np.int64), ends, len(known))
-    counts = sizes[codes]
+    # Minus one stands for the end of a text, whose id follows all words' ids.
+    codes = np.insert(number[listed.indices.to_numpy()], ends, -1)
+    ids = np.append(np.array(known.ids, np.uint32), np.uint32(end_id))
+    starts = np.array(known.ends)
+    counts = np.append(np.diff(starts), 1)[codes]
     upto = np.concatenate([[0], np.cumsum(counts)])
-    # Each id's place among the distinct words' ids.
-    place = np.repeat((np.cumsum(sizes) - sizes)[codes] - upto[:-1], counts) + np.arange(upto[-1])
-    return np.concatenate(parts)[place], upto[np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])]
+    place = np.repeat(starts[codes] - upto[:-1], counts) + np.arange(upto[-1])
+    return ids[place], upto[np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])]
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
@@ -67,8 +122,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     A document is its text's ids and ``end_id``. Only one longer than
     ``capacity`` is cut, and only its last piece may be shorter. Null and empty
     texts are ``end_id`` alone. ``ids_crc32`` covers little-endian 32-bit ids. The
-    tokenizer has to end its tokens at white space and drop it, so that words can
-    be encoded alone. Its file is read here and sent to the tasks.
+    tokenizer has to fold case, to drop white space and to part letters, digits and
+    marks, so that words can be encoded alone. Its file is read here and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
@@ -77,8 +132,9 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             for first, end in row_blocks(offsets, _BLOCK_BYTES):
-                texts = [data[a:b].tobytes() for a, b in zip(offsets[first:end], offsets[first + 1 : end + 1])]
-                ids, bounds = token_ids(texts, _load(tokenizer), end_id)
+                parted, at = part_words(data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
+                texts = [parted[a:b].tobytes() for a, b in zip(at, at[1:])]
+                ids, bounds = token_ids(texts, _word_ids(tokenizer), end_id)
                 pieces = -(-np.diff(bounds) // capacity)
                 row = np.repeat(np.arange(end - first), pieces)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
