@@ -32,10 +32,35 @@ def _vote_sums(hashes: np.ndarray, step: int) -> np.ndarray:
     return bits.reshape(runs, step, 64).sum(1, dtype=np.int16 if step < 2**14 else np.int32)
 
 
+def _wide_sums(hashes: np.ndarray, step: int, runs: int, known: dict[tuple[int, int], np.ndarray]) -> np.ndarray:
+    """Votes by every ``runs`` neighbouring runs of ``step`` words, put together from those of fewer runs."""
+    if (step, runs) not in known:
+        if runs == 1:
+            sums = _vote_sums(hashes, step)
+        else:
+            low = runs // 2 if runs % 2 == 0 else runs - 1
+            left, right = (_wide_sums(hashes, step, part, known) for part in (low, runs - low))
+            count = max(0, len(hashes) // step - runs + 1)
+            kind = np.int16 if runs * step < 2**15 else np.int32
+            sums = np.add(left[:count], right[low : low + count], dtype=kind)
+        known[step, runs] = sums
+    return known[step, runs]
+
+
 def _prints(votes: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(2 * votes > words, axis=1).view(np.uint64).ravel()
 
 
+def _item_sized(words: int, step: int) -> int:
+    """Half windows in the widest window that an item of ``words`` words surely holds wherever it stands.
+
+    Rounded down to 2, 3, 4, 6, 8, 12 ..., so that items of all lengths share few widths.
+    """
+    most = max(2, (words + 1) // step - 1)
+    power = 1 << (most.bit_length() - 1)
+    return power + power // 2 if most >= power + power // 2 else power
+
+
 def weighted_similarity(a: list, b: list, shingle: int) -> float:
     """Jaccard similarity of two word sequences' shingles, each weighted by its count."""
     def grams(words: list) -> Counter:
@@ -52,7 +77,9 @@ class ItemIndex:
     of two with 4h <= n + 1 < 8h (1 to ``MAX_STEP`` words). Any stretch that holds
     the item holds a full window of 2h words that starts at a multiple of h,
     so documents need windows at these starts only, while items have one at
-    every word. 64 bits are cut into radius + 1 blocks: fingerprints within
+    every word. A second kind of window, nearly as long as the item, starts at the
+    same places: it bears changes all over the item that leave no short window
+    whole, as long as they are few for its length. 64 bits are cut into radius + 1 blocks: fingerprints within
     the radius agree in one of them at least, and each block has a table from
     its value to the item windows that show it.
     """
@@ -68,10 +95,12 @@ class ItemIndex:
                 continue
             step = max(1, 1 << ((len(hashes) + 1) // 4).bit_length() - 1) if len(hashes) > 2 else 1
             step = min(step, MAX_STEP)
-            width = min(2 * step, len(hashes))
-            sums = np.lib.stride_tricks.sliding_window_view(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), width, 0)
-            prints = _prints(sums.sum(2, dtype=np.int32), width)
-            windows.setdefault((step, width), []).append((prints, np.full(len(prints), len(self.items)), np.arange(len(prints))))
+            bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+            for halves in {2, _item_sized(len(hashes), step)}:
+                width = min(halves * step, len(hashes))
+                sums = np.lib.stride_tricks.sliding_window_view(bits, width, 0).sum(2, dtype=np.int32)
+                prints = _prints(sums, width)
+                windows.setdefault((step, width), []).append((prints, np.full(len(prints), len(self.items)), np.arange(len(prints))))
             self.items.append((item_id, hashes))
         self.classes = {}
         for size, parts in windows.items():
@@ -93,11 +122,9 @@ class ItemIndex:
 
     def candidates(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Word positions at which an item would start, and the items' numbers."""
+        votes: dict[tuple[int, int], np.ndarray] = {}
         for (step, width), (prints, items, places, tables) in self.classes.items():
-            sums = _vote_sums(hashes, step)
-            if width == 2 * step:
-                sums = sums[:-1] + sums[1:]
-            own = _prints(sums, width)
+            own = _prints(_wide_sums(hashes, step, width // step, votes), width)
             for (low, high), (order, firsts) in zip(self._blocks(), tables):
                 value = self._value(own, low, high)
                 counts = firsts[value + 1] - firsts[value]
