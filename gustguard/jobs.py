@@ -46,8 +46,8 @@ def normalize_production(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """site_id, path, line_no, raw_time, reason: data lines with unreadable time."""
-    return _fleet(spark, folder).quarantine
+    """site_id, path, line_no, raw_time, reason: data lines with unreadable time, written as a table."""
+    return materialize(_fleet(spark, folder).quarantine, "quarantine")
 
 
 def duplicate_timestamp_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustguard.settings import Settings
+from gustguard.settings import DEFAULT, Settings
 
 _SITE_AND_REST = r"^([^/]+)/(.+)$"
 
@@ -98,7 +98,8 @@ WHERE regexp_matches(path, '^.*?/sites/[^/]+/.+$')
 GROUP BY 1
 """
 
-SELECT_PRODUCTION_FILE_SQL = r"""
+_EXCLUDED = " AND ".join(f"NOT contains(rel_path, '{word}')" for word in DEFAULT.excluded_name_words)
+SELECT_PRODUCTION_FILE_SQL = rf"""
 WITH files AS (
     SELECT path,
            regexp_extract(path, '^.*?/sites/([^/]+)/(.+)$', 1) AS site_id,
@@ -111,8 +112,7 @@ candidates AS (
     FROM files
     WHERE rel_path NOT LIKE '%/%'
       AND suffix(rel_path, '.csv')
-      AND NOT contains(rel_path, 'wind_ts') AND NOT contains(rel_path, 'outliers')
-      AND NOT contains(rel_path, 'CLEANED') AND NOT contains(rel_path, 'timeseries_weather')
+      AND {_EXCLUDED}
     GROUP BY site_id
 )
 SELECT s.site_id, c.production_path, coalesce(c.n_candidates, 0) AS n_candidates

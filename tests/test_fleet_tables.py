@@ -170,3 +170,52 @@ def test_a_second_run_writes_the_same_rows_beside_the_first(spark, fleet, tmp_pa
         written.append(outputs.write_site_series(fleet.production, f"{folder}/production"))
     assert len(list(tmp_path.iterdir())) == 2
     assert written[0].exceptAll(written[1]).count() == 0 and written[0].count() == fleet.production.count()
+
+
+FLAGGED = "site_id string, ts timestamp_ntz, mw double, is_macro_outlier boolean, is_micro_outlier boolean, final_outlier boolean"
+
+
+def test_output_keeps_the_texts_of_each_readings_line(fleet):
+    cells = {(r.site_id, r.ts): [tuple(c) for c in r.input_cells] for r in outputs.input_cells(fleet).collect()}
+    assert len(cells) == fleet.production.count()
+    # The first line of a repeated time counts, and columns keep their file's names and order.
+    assert cells["windy", at(0)] == [("TIME", "2023-01-01 00:00:00"), ("Power [MW]", "0.0")]
+    assert cells["old", at(1, year=2022)] == [("TIME", "2022-01-01 01:00:00"), ("note", "x"), ("MW", "1.0")]
+
+
+def test_summary_and_rates_count_each_site_and_route(spark, fleet):
+    no, yes = False, True
+    rows = [("windy", at(h), 1.0, h == 0, h == 1, h < 2) for h in range(4)] + [("old", at(h), None, no, no, no) for h in range(3)] + [("gridded", at(0), 1.0, yes, no, yes)]
+    flags = spark.createDataFrame(rows, FLAGGED)
+    summary = by_site(outputs.fleet_summary(flags, fleet), "year", "mode", "n_rows", "flagged_pct")
+    assert summary == {"windy": (2023, "HYBRID", 4, 50.0), "old": (2022, "ISOLATED_ISO_FOREST", 3, 0.0), "gridded": (2023, "ISOLATED_ISO_FOREST", 1, 100.0)}
+    rates = reports.flag_rates({"M": flags, "N": flags.where("site_id = 'windy'")}, fleet.routes.select("site_id", "route"))
+    assert {(r.route, r.site_id, r["mode"]): (r.n_rows, r.n_macro, r.n_micro, r.flagged_pct) for r in rates.collect()} == {
+        ("HYBRID", "windy", "M"): (4, 1, 1, 50.0), ("HYBRID", "windy", "N"): (4, 1, 1, 50.0), ("HYBRID", None, "M"): (4, 1, 1, 50.0),
+        ("HYBRID", None, "N"): (4, 1, 1, 50.0), ("ISOLATED", "old", "M"): (3, 0, 0, 0.0), ("ISOLATED", "gridded", "M"): (1, 1, 0, 100.0),
+        ("ISOLATED", None, "M"): (4, 1, 0, 25.0),
+    }
+    points = outputs.fleet_worst_weeks(flags).select("site_id", "week_end", "ts", "kind").collect()
+    # The first of January is a Sunday, and a week's slice ends when its Sunday starts.
+    assert sorted(tuple(r) for r in points) == [("gridded", at(0), at(0), "macro"), ("windy", at(0), at(0), "macro")]
+    later = spark.createDataFrame([("windy", at(5, day=3), 1.0, yes, no, yes), ("windy", at(6, day=4), 1.0, no, yes, yes)], FLAGGED)
+    points = outputs.fleet_worst_weeks(later).select("site_id", "week_end", "ts", "kind").collect()
+    assert sorted(tuple(r) for r in points) == [("windy", at(0, day=8), at(5, day=3), "macro"), ("windy", at(0, day=8), at(6, day=4), "micro")]
+
+
+def test_weather_coverage_and_hourly_rules(fleet):
+    cover = by_site(reports.site_weather_coverage(fleet), "source", "n_rows", "first_ts", "last_ts", "n_null_ws", "n_overlap", "complete_hours")
+    assert cover["windy"] == ("STORED", 6, at(0), at(5), 1, 6, 5) and cover["gridded"] == ("DERIVED", 2, at(0), at(1), 0, 2, 2)
+    hours = by_site(reports.hybrid_hour_breakdown(reports.hybrid_rules(fleet)), "hours", "n_negative", "n_no_wind", "n_high_output", "n_rule_hours")
+    assert hours == {"windy": (5, 0, 0, 0, 0)}
+
+
+def test_frozen_runs_and_rule_counts_of_a_stuck_sensor(spark):
+    """150 readings stick at 5 from the 100th on, but for one far above capacity, which doesn't end the run."""
+    value = lambda i: 99.0 if i == 180 else None if i == 20 else 5.0 if i >= 100 else 5.5 + i % 3
+    rows = [("a", at(i // 60, i % 60), value(i)) for i in range(250)]
+    production = spark.createDataFrame(rows, "site_id string, ts timestamp_ntz, mw double")
+    stats = detect.detect_statistical(production, spark.createDataFrame([("a", 10.0)], "site_id string, capacity_mw double"), DEFAULT, keep_stats=True)
+    # The trailing frame of 60 rows holds equal values first at the 159th reading.
+    assert [tuple(r) for r in reports.frozen_sensor_runs(stats).collect()] == [("a", at(2, 39), at(4, 9), 90, 5.0)]
+    assert by_site(reports.statistical_flag_breakdown(stats), "n_rows", "n_null", "n_negative", "n_over_capacity", "n_frozen", "n_final") == {"a": (250, 1, 0, 1, 90, 91)}
