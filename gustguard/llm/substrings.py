@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from gustguard.llm.words import mix, row_blocks, text_bytes
 
 WINDOW = 50
-# A window is dealt out by the smallest hash among its strings of this length.
-SEED = 12
+# A window is dealt out by the smallest hash among its strings of the first length.
+# Where too many runs share that one, the next length parts them.
+SEEDS = (12, 24, 36, WINDOW)
+# Text that may meet in one sorting task because of one seed.
+CROWD_BYTES = 4 << 20
+_MOST_CROWDS = 1 << 22
+# One run in so many, chosen by its content, stands for the others when crowds are measured.
+SKETCH = 256
 # Text that one sorting task and one cutting task should hold.
 TASK_BYTES = 16 << 20
 _BLOCK_BYTES = 12 << 20
-_STEP = 1 << 20
+# Arrays of this many steps stay in a core's cache.
+_STEP = 1 << 15
 _SORTED_AT_ONCE = 1 << 20
 
 # A doc_id need not be unique, so the low half of a hash of the row stands beside it.
@@ -60,31 +67,66 @@ def equal_windows(data: np.ndarray, at: np.ndarray, depth: int = WINDOW) -> np.n
     return groups
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lowest_seeds(part: np.ndarray, length: int) -> np.ndarray:
+    """The smallest hash among the strings of ``length`` bytes inside each window."""
+    data = part.astype(np.uint64)
+    twos = (data[:-1] << np.uint64(8)) | data[1:]
+    fours = (twos[:-2] << np.uint64(16)) | twos[2:]
+    eights = (fours[:-4] << np.uint64(32)) | fours[4:]
+    short, count = SEEDS[0], len(part) - length + 1
+    pieces = mix(eights[: len(part) - short + 1] + mix(fours[8 : 8 + len(part) - short + 1]))
+    low = pieces[:count]
+    for at in [*range(short, length - short, short), length - short] if length > short else ():
+        low = mix(low * np.uint64(3) + pieces[at : at + count])
+    reach, wide = 1, WINDOW - length + 1
+    while reach * 2 <= wide:
+        low = np.minimum(low[:-reach], low[reach:])
+        reach *= 2
+    return np.minimum(low[: len(low) - (wide - reach)], low[wide - reach :])
+
+
+def _part_crowds(part: np.ndarray, at: np.ndarray, values: np.ndarray, crowds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that begin at ``at``, those with a crowded seed parted by seeds of ``length`` bytes."""
+    crowded = crowds[np.minimum(np.searchsorted(crowds, values), len(crowds) - 1)] == values
+    if not crowded.any():
+        return at, values
+    counts = np.diff(np.concatenate([at, [len(part) - WINDOW + 1]]))[crowded]
+    # The windows of each crowded run, and behind them the bytes that the last one reaches.
+    sizes = counts + WINDOW - 1
+    firsts = np.cumsum(sizes) - sizes
+    inside = np.arange(int(sizes.sum())) - np.repeat(firsts, sizes)
+    source = np.repeat(at[crowded], sizes) + inside
+    low = _lowest_seeds(part[source], length)
+    begins = np.concatenate([[True], low[1:] != low[:-1]]) | (inside[: len(low)] == 0)
+    begins &= (inside < np.repeat(counts, sizes))[: len(low)]
+    begins = np.flatnonzero(begins)
+    at, values = np.concatenate([at[~crowded], source[begins]]), np.concatenate([values[~crowded], low[begins]])
+    order = np.argsort(at)
+    return at[order], values[order]
+
+
+def window_runs(data: np.ndarray, offsets: np.ndarray, crowds: Sequence[np.ndarray] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and smallest seed hash of each run.
 
     A run is a stretch of neighbouring windows inside one row that share their
-    smallest seed hash. The hash depends on a window's bytes alone, so equal
-    windows always meet where runs are dealt out by it.
+    smallest seed hash. ``crowds`` has, for each seed length but the last, the
+    sorted hashes whose windows take a longer seed. The hash depends on a
+    window's bytes and on ``crowds`` alone, so equal windows always meet where
+    runs are dealt out by it.
     """
     total = len(data) - WINDOW + 1
     if total <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     breaks, values = [], []
     for start in range(0, total, _STEP):
-        part = data[start : start + _STEP + WINDOW - 1].astype(np.uint64)
-        twos = (part[:-1] << np.uint64(8)) | part[1:]
-        fours = (twos[:-2] << np.uint64(16)) | twos[2:]
-        eights = (fours[:-4] << np.uint64(32)) | fours[4:]
-        low = mix(eights[: len(part) - SEED + 1] + mix(fours[8 : 8 + len(part) - SEED + 1]))
-        reach, wide = 1, WINDOW - SEED + 1
-        while reach * 2 <= wide:
-            low = np.minimum(low[:-reach], low[reach:])
-            reach *= 2
-        low = np.minimum(low[: len(low) - (wide - reach)], low[wide - reach :])
+        part = data[start : start + _STEP + WINDOW - 1]
+        low = _lowest_seeds(part, SEEDS[0])
         at = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+        found = low[at]
+        for known, length in zip(crowds, SEEDS[1:]):
+            at, found = _part_crowds(part, at, found, known, length)
         breaks.append(at + start)
-        values.append(low[at])
+        values.append(found)
     breaks, values = np.concatenate(breaks), np.concatenate(values)
     # Rows' own starts and their last windows end runs as well.
     lengths = np.diff(offsets)
@@ -97,6 +139,46 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return inner[whole], counts[whole], values[np.searchsorted(breaks, inner[whole], "right") - 1]
 
 
+def _seed_loads(batch: pa.RecordBatch, crowds: Sequence[np.ndarray], one_in: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Seed hashes of a batch and the bytes of the different runs that have them, as a sketch."""
+    data, offsets = text_bytes(batch["text"])
+    for low, high in row_blocks(offsets, _BLOCK_BYTES):
+        part, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+        starts, counts, hashes = window_runs(part, at, crowds)
+        ends = starts + counts + WINDOW - 1
+        content = hashes
+        for edge in (starts, starts + 8, ends - 16, ends - 8):
+            content = mix(content * np.uint64(3) + _digits(part, edge, 8))
+        chosen = np.flatnonzero(content <= np.uint64((2**64 - 1) // one_in))
+        # Runs that repeat inside a block travel once.
+        chosen = chosen[np.unique(content[chosen], return_index=True)[1]]
+        seeds, code = np.unique(hashes[chosen], return_inverse=True)
+        yield seeds, np.bincount(code, (ends - starts)[chosen], len(seeds)).astype(np.int64) * one_in
+
+
+def crowded_seeds(texts: DataFrame, limit: int, one_in: int = SKETCH) -> list[np.ndarray]:
+    """For each seed length, the sorted hashes whose runs hold more than about ``limit`` bytes.
+
+    Every text is read once for each length that has such seeds, and once more.
+    The answer shapes tasks only, never the result.
+    """
+    crowds: list[np.ndarray] = []
+    while len(crowds) < len(SEEDS) - 1:
+
+        def loads(batches: Iterator[pa.RecordBatch], known: tuple[np.ndarray, ...] = tuple(crowds)) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for seeds, size in _seed_loads(batch, known, one_in):
+                    yield pa.record_batch({"seed": seeds.view(np.int64), "bytes": size})
+
+        found = texts.select("text").mapInArrow(loads, "seed long, bytes long").groupBy("seed").agg(F.sum("bytes").alias("bytes"))
+        seeds = found.where(F.col("bytes") > limit).select("seed").toArrow()["seed"].to_numpy().view(np.uint64)
+        # Those parted already have longer seeds now, so every hash found is of the newest length.
+        if not len(seeds):
+            break
+        crowds.append(np.sort(seeds))
+    return crowds
+
+
 def _slices(text: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
     for first in range(0, len(starts), 1 << 15):
         part = slice(first, first + (1 << 15))
@@ -168,14 +250,14 @@ def _covered(found: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
         yield bucket, _pack(found[part])
 
 
-def _deal_runs(batch: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+def _deal_runs(batch: pa.RecordBatch, buckets: int, crowds: list[np.ndarray]) -> Iterator[tuple[int, int, bytes]]:
     """A batch's runs by sorting bucket, and what the batch alone shows to be covered."""
     batch = batch.take(pc.sort_indices(batch["doc_id"]))
     data, offsets = text_bytes(batch["text"])
     doc_ids, tags = batch["doc_id"].to_numpy(), batch["tag"].to_numpy()
     for low, high in row_blocks(offsets, _BLOCK_BYTES):
         part, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
-        starts, counts, hashes = window_runs(part, at)
+        starts, counts, hashes = window_runs(part, at, crowds)
         row = np.searchsorted(at, starts, "right") - 1
         entries = np.empty(len(starts), _ENTRY)
         entries["doc_id"], entries["tag"] = doc_ids[low + row], tags[low + row]
@@ -275,7 +357,7 @@ def _cut(docs: pa.Table, packed: list[bytes]) -> pa.Table:
     })
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
     """``doc_id, n_bytes, spans, kept, kept_sha256`` for every document.
 
     Each byte goes that lies in a ``WINDOW``-byte string which also starts in a
@@ -286,6 +368,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Windows are dealt out in runs by a hash of their content. Runs that repeat
     inside a batch travel once, so a passage that a third of all documents
     share arrives once from each batch, and each task sorts about ``TASK_BYTES``.
+    A phrase with many surroundings would still bring all of them to one task:
+    where a seed's runs hold over ``crowd_bytes``, longer seeds deal them out.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-3 * size // TASK_BYTES))
@@ -296,9 +380,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         "doc_id", order.alias("order"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**32 - 1)).alias("tag"), F.col("text").cast("binary").alias("text")
     )
 
+    # Runs hold about 3.5 times the text, which bounds the number of crowded seeds.
+    crowds = docs.sparkSession.sparkContext.broadcast(crowded_seeds(read, max(crowd_bytes, 4 * size // _MOST_CROWDS)))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bucket, kind, packed in _deal_runs(batch, buckets):
+            for bucket, kind, packed in _deal_runs(batch, buckets, crowds.value):
                 yield pa.record_batch({"bucket": [bucket], "kind": [kind], "packed": pa.array([packed], pa.binary())})
 
     def match(table: pa.Table) -> pa.Table:
