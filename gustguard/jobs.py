@@ -546,6 +546,29 @@ def stored_weather_check(spark: SparkSession, folder: str) -> DataFrame:
     return energy.stored_weather_check(fleet.stored_weather.join(located, "site_id", "left_semi"), fleet.forecast_at_stored)
 
 
+def production_loss_events(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, start_ts, end_ts, hours, ws_mean, expected_energy, lost_energy of each spell of low output."""
+    from gustguard.plans import performance
+
+    return performance.production_loss_events(materialize(_fleet(spark, folder).hourly_weather, "hours"))
+
+
+def forecast_site_power(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, hour_ts, ws, wd, mw, predicted_mw from each site's last week on."""
+    from gustguard.plans import performance
+
+    fleet = _fleet(spark, folder)
+    return performance.forecast_site_power(fleet.profile, materialize(fleet.hourly_weather, "hours"), fleet.hourly, fleet.weather)
+
+
+def production_clock_check(spark: SparkSession, folder: str) -> DataFrame:
+    """site_id, month, best_shift, n_pairs, correlation, correlation_unshifted."""
+    from gustguard.plans import performance
+
+    fleet = _fleet(spark, folder)
+    return performance.production_clock_check(fleet.hourly, fleet.weather)
+
+
 # ---- streaming -----------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, output_root: str | None, name: str) -> str:
