@@ -111,8 +111,10 @@ def production_clock_check(hourly: DataFrame, weather: DataFrame) -> DataFrame:
         power.join(wind, ["site_id", "day"])
         .where(shift.between(-MAX_SHIFT, MAX_SHIFT))
         .groupBy("site_id", F.trunc("day", "month").alias("month"), shift.alias("shift"))
-        .agg(F.count("*").alias("n_pairs"), F.corr("mw", "ws").alias("r"), F.stddev_samp("mw").alias("mw_std"), F.stddev_samp("ws").alias("ws_std"))
+        .agg(F.count("*").alias("n_pairs"), F.covar_samp("mw", "ws").alias("joint"), F.stddev_samp("mw").alias("mw_std"), F.stddev_samp("ws").alias("ws_std"))
         .where((F.col("n_pairs") > MIN_PAIRS) & (F.col("mw_std") >= MIN_SPREAD) & (F.col("ws_std") >= MIN_SPREAD))
+        # F.corr stops the job where a series is constant.
+        .withColumn("r", F.try_divide("joint", F.col("mw_std") * F.col("ws_std")))
     )
     # Structs compare field by field: the smaller shift first, then the negative one.
     found = shifts.groupBy("site_id", "month").agg(

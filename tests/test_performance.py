@@ -102,8 +102,10 @@ def test_clock_check_prefers_the_smaller_then_the_negative_shift(spark):
     at = [START + timedelta(hours=i) for i in range(100)]
     power = [("a", ts, float((i + 2) % 4 == 0)) for i, ts in enumerate(at)]
     weather = [("a", ts, float(i % 4 == 0), 0.0) for i, ts in enumerate(at)]
+    # A site that stands still has no shift that counts.
+    power, weather = power[12:88] + [("still", ts, 0.0) for ts in at], weather + [("still", ts, 5.0, 0.0) for ts in at]
     got = performance.production_clock_check(
-        spark.createDataFrame(power[12:88], "site_id string, hour_ts timestamp_ntz, mw double"), spark.createDataFrame(weather, WEATHER)
+        spark.createDataFrame(power, "site_id string, hour_ts timestamp_ntz, mw double"), spark.createDataFrame(weather, WEATHER)
     ).collect()
     assert [(r.best_shift, r.n_pairs) for r in got] == [(-2, 76)]
 
