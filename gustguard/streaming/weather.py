@@ -12,6 +12,7 @@ doubled or lost rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ from gustguard.settings import DEFAULT, Settings
 from gustguard.sources import forecast
 from gustguard.streaming.landing import table_stream
 
-WEATHER_COLUMNS = ["site_id", "ts", "ws", "wd", "grid_lat", "grid_lon", "point_idx", "source_file"]
+WEATHER = "site_id string, ts timestamp_ntz, ws double, wd double, grid_lat double, grid_lon double, point_idx int, source_file string"
+WEATHER_COLUMNS = [column.split()[0] for column in WEATHER.split(", ")]
 
 
 def land_site_weather(
@@ -47,8 +49,13 @@ def land_site_weather(
 
 
 def current_site_weather(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained weather: per (site_id, ts) the landed row of the smallest source_file."""
-    rows = spark.read.parquet(f"{root}/weather")
+    """The maintained weather: per (site_id, ts) the landed row of the smallest source_file; no rows before the first batch."""
+    try:
+        rows = spark.read.schema(WEATHER).parquet(f"{root}/weather")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], WEATHER)
     best = F.min(F.struct("source_file", *[c for c in WEATHER_COLUMNS if c not in ("site_id", "ts", "source_file")]))
     return rows.groupBy("site_id", "ts").agg(best.alias("b")).select(
         "site_id", "ts", "b.ws", "b.wd", "b.grid_lat", "b.grid_lon", "b.point_idx", "b.source_file"

@@ -90,5 +90,6 @@ def test_a_late_line_changes_only_the_months_its_frames_reach(spark, tmp_path):
 def test_streamed_weather_equals_batch(spark, split_folder, tmp_path):
     src, folder = split_folder
     root = str(tmp_path / "run")
+    assert SW.current_site_weather(spark, root).collect() == []
     SW.land_site_weather(spark, folder, root, max_files_per_trigger=1)
     _assert_same(SW.current_site_weather(spark, root), jobs.build_site_weather(spark, src))
