@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gustguard.functions.timeparts import floor_hour
 from gustguard.plans.energy import BINS_PER_MS, wind_bin
+from gustguard.session import shuffled
 
 CUT_IN_WS = 3.5
 SHORT_SHARE = 0.5
@@ -37,7 +38,7 @@ def production_loss_events(hours: DataFrame) -> DataFrame:
     """
     hours = hours.select("site_id", "hour_ts", "mw", F.round("ws", 6).alias("ws")).withColumn("bin", wind_bin(F.col("ws")))
     usual = hours.groupBy("site_id", "bin").agg(F.median("mw").alias("expected"))
-    short = hours.join(usual, ["site_id", "bin"]).where(
+    short = hours.join(shuffled(usual), ["site_id", "bin"]).where(
         (F.col("ws") >= CUT_IN_WS) & (F.col("expected") > 0) & (F.col("mw") < SHORT_SHARE * F.col("expected") - TOLERANCE)
     )
     # Hours that follow each other keep the same distance to their row number.
@@ -85,8 +86,8 @@ def forecast_site_power(profile: DataFrame, complete: DataFrame, hourly: DataFra
         .select("site_id", F.col("ts").alias("hour_ts"), "ws", "wd", "usual", F.greatest("low", F.least("high", slot)).alias("slot"))
     )
     return (
-        asked.join(curve, ["site_id", "slot"], "left")
-        .join(hourly.select("site_id", "hour_ts", "mw"), ["site_id", "hour_ts"], "left")
+        asked.join(shuffled(curve), ["site_id", "slot"], "left")
+        .join(shuffled(hourly.select("site_id", "hour_ts", "mw")), ["site_id", "hour_ts"], "left")
         .select("site_id", "hour_ts", "ws", "wd", "mw", F.coalesce("typical", "usual").alias("predicted_mw"))
     )
 
@@ -108,7 +109,7 @@ def production_clock_check(hourly: DataFrame, weather: DataFrame) -> DataFrame:
     )
     shift = (F.col("wind_hour") - F.col("hour")).cast("int")
     shifts = (
-        power.join(wind, ["site_id", "day"])
+        power.join(shuffled(wind), ["site_id", "day"])
         .where(shift.between(-MAX_SHIFT, MAX_SHIFT))
         .groupBy("site_id", F.trunc("day", "month").alias("month"), shift.alias("shift"))
         .agg(F.count("*").alias("n_pairs"), F.covar_samp("mw", "ws").alias("joint"), F.stddev_samp("mw").alias("mw_std"), F.stddev_samp("ws").alias("ws_std"))

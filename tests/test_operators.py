@@ -5,6 +5,7 @@ import pandas as pd
 
 from gustguard.operators import forest
 from gustguard.operators.nearest import nearest_points
+from gustguard.plans import detect
 
 
 def test_nearest_points_match_brute_force(spark):
@@ -81,3 +82,19 @@ def test_each_tree_draws_distinct_rows_of_the_whole_group(spark):
     assert min(min(s) for s in trees.values()) < 1_000 and max(max(s) for s in trees.values()) > 59_000
     # Trees draw from all rows, not from a common pool.
     assert len(set().union(*trees.values())) > 9_000
+
+
+def test_readings_are_never_gathered_on_the_driver(spark, tmp_path):
+    # Equal times and values take almost no room on disk, so Spark takes this table for a small one.
+    hours = spark.range(50_000).selectExpr("'s' as site_id", "timestamp_ntz '2023-01-01' + make_interval(0, 0, 0, 0, id) as hour_ts", "false as is_macro_outlier")
+    hours.write.parquet(str(tmp_path / "hours"))
+    readings = hours.selectExpr("site_id", "hour_ts as ts", "1D as mw")
+    spread = detect.spread_hourly(readings, spark.read.parquet(str(tmp_path / "hours")))
+    assert "Broadcast" not in spread._jdf.queryExecution().executedPlan().toString()
+
+
+def test_drawn_rows_reach_the_fit_once_and_not_by_tree(spark):
+    rows = spark.range(3_000).selectExpr("'s' as site", "id as i", "cast(id % 977 as double) as x")
+    drawn = forest._drawn_rows(rows, "site", ["i"], ["x"], 40, 256, 3)
+    assert drawn.count() == drawn.select("i").distinct().count() <= 3_000
+    assert drawn.selectExpr("sum(size(trees))").first()[0] == 40 * 256
