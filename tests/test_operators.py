@@ -45,6 +45,12 @@ def test_quantile_threshold_is_exact(spark):
         assert abs(got[key] - float(np.quantile(g.score, 0.96))) < 1e-12, key
 
 
+def test_only_scores_near_the_quantile_are_put_in_order(spark):
+    scored = spark.range(50_000).selectExpr("'a' as group_key", "0.3 + id / 100000D as score")
+    assert scored.count() > 500 * forest.scores_near_quantile(scored, 0.96).count() > 0
+    assert abs(forest.quantile_threshold(scored, 0.96).first().threshold - (0.3 + 0.96 * 49_999 / 100_000)) < 1e-12
+
+
 def test_forest_is_deterministic_and_flags_the_share(spark):
     rng = np.random.default_rng(1)
     normal = [("s", int(i), float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 1, (2000, 2)))]
