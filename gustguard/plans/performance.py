@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustguard.functions.timeparts import floor_hour
+from gustguard.functions.timeparts import floor_hour, hour_number
 from gustguard.plans.energy import BINS_PER_MS, wind_bin
 from gustguard.session import shuffled
 
@@ -24,11 +24,6 @@ MIN_SPREAD = 1e-4
 TIE = 1e-9
 
 
-def _hour_number(ts: Column) -> Column:
-    """Clock hours since 1970 on the wall clock (no zone applied)."""
-    return F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)
-
-
 def production_loss_events(hours: DataFrame) -> DataFrame:
     """Spells in which a site made less than half of what it usually makes in such wind.
 
@@ -44,7 +39,7 @@ def production_loss_events(hours: DataFrame) -> DataFrame:
     # Hours that follow each other keep the same distance to their row number.
     place = F.row_number().over(Window.partitionBy("site_id").orderBy("hour_ts"))
     return (
-        short.withColumn("spell", _hour_number(F.col("hour_ts")) - place)
+        short.withColumn("spell", hour_number(F.col("hour_ts")) - place)
         .groupBy("site_id", "spell")
         .agg(
             F.min("hour_ts").alias("start_ts"),
@@ -99,13 +94,13 @@ def production_clock_check(hourly: DataFrame, weather: DataFrame) -> DataFrame:
     weather by day, each weather row being sent to the two days it can reach,
     so 25 shifts cost two copies of the weather and not 25 of the power.
     """
-    power = hourly.where("mw is not null").select("site_id", "mw", F.to_date("hour_ts").alias("day"), _hour_number(F.col("hour_ts")).alias("hour"))
+    power = hourly.where("mw is not null").select("site_id", "mw", F.to_date("hour_ts").alias("day"), hour_number(F.col("hour_ts")).alias("hour"))
     day = F.to_date("ts")
     other = F.when(F.hour("ts") < MAX_SHIFT, F.date_sub(day, 1)).otherwise(F.date_add(day, 1))
     wind = (
         weather.where("ws is not null")
         .where(F.col("ts") == floor_hour(F.col("ts")))
-        .select("site_id", "ws", F.explode(F.array(day, other)).alias("day"), _hour_number(F.col("ts")).alias("wind_hour"))
+        .select("site_id", "ws", F.explode(F.array(day, other)).alias("day"), hour_number(F.col("ts")).alias("wind_hour"))
     )
     shift = (F.col("wind_hour") - F.col("hour")).cast("int")
     shifts = (

@@ -8,6 +8,7 @@ from gustguard.plans import detect, outputs, reports
 from gustguard.plans.fleet import Fleet
 from gustguard.plans.weather import derived_weather_variables
 from gustguard.settings import DEFAULT
+from gustguard.sources.production import keep_first_line
 
 ROOT = "/data/sites"
 SETTINGS = DEFAULT.with_(min_overlap=2, min_complete_hours=4, min_forest_rows=11)
@@ -219,3 +220,21 @@ def test_frozen_runs_and_rule_counts_of_a_stuck_sensor(spark):
     # The trailing frame of 60 rows holds equal values first at the 159th reading.
     assert [tuple(r) for r in reports.frozen_sensor_runs(stats).collect()] == [("a", at(2, 39), at(4, 9), 90, 5.0)]
     assert by_site(reports.statistical_flag_breakdown(stats), "n_rows", "n_null", "n_negative", "n_over_capacity", "n_frozen", "n_final") == {"a": (250, 1, 0, 1, 90, 91)}
+
+
+def test_readings_of_an_hour_stay_together(spark):
+    # Made-up lines: two days of minutes, some sent twice, and some without a readable time.
+    lines = spark.range(3_000).selectExpr(
+        "if(id % 2 = 0, 'a', 'b') as site_id", "id as line_no", "id * 1D as mw",
+        "if(id % 100 = 99, null, timestamp_ntz'2023-01-01' + make_dt_interval(0, 0, cast(id % 2880 as int))) as ts",
+    )
+    adaptive = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(adaptive, "false")
+    try:
+        kept = keep_first_line(lines, ["mw"]).selectExpr("*", "spark_partition_id() as part").toPandas()
+    finally:
+        spark.conf.unset(adaptive)
+    assert sorted(kept.line_no) == [i for i in range(2_880) if i % 100 != 99] + [i for i in range(2_880, 3_000) if i % 100 != 99 and (i - 2_880) % 100 == 99]
+    assert (kept.mw == kept.line_no).all()
+    assert kept.part.nunique() > 1
+    assert kept.groupby(["site_id", kept.ts.dt.floor("h")]).part.nunique().max() == 1
