@@ -116,6 +116,12 @@ def test_hours_pair_with_weather_stamped_at_their_start(fleet):
     }
 
 
+def test_counts_of_sites_are_stored_once(fleet):
+    for table, name in ((fleet.profile, "profile"), (fleet.sample_gate, "sample-gate")):
+        files = table.inputFiles()
+        assert files and all(f"/{name}-" in f for f in files)
+
+
 def test_first_matching_rule_routes_a_site(fleet):
     assert by_site(fleet.routes, "route", "mode", "year") == {
         "windy": ("HYBRID", "HYBRID", 2023),
